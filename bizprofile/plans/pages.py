@@ -149,3 +149,85 @@ def fetch_daily_health(spark: SparkSession, tables_dir: str) -> DataFrame:
 def url_attempt_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Fetch history per URL."""
     return FE.url_attempt_stats(T.page_fetches(spark, tables_dir))
+
+
+# Reference SQL (DuckDB) for the fetch-side jobs. Titles are read outside
+# comments, scripts and styles; the challenge markers are case-sensitive.
+_FLAGS = r"""
+WITH f AS (
+  SELECT fetch_id, any_value(url) AS url, any_value(attempt) AS attempt,
+         any_value(html) AS html, any_value(error) AS error,
+         any_value(fetched_at) AS fetched_at, COUNT(*) AS copies
+  FROM page_fetches GROUP BY fetch_id
+), v AS (
+  SELECT *, regexp_replace(html, '(?is)<!--.*?-->|<script[\s>/].*?</script\s*>|<style[\s>/].*?</style\s*>', '', 'g') AS vis
+  FROM f
+), t AS (
+  SELECT *, CASE WHEN regexp_matches(vis, '(?is)<title[\s>/].*?</title\s*>')
+                 THEN regexp_extract(vis, '(?is)<title[^>]*>(.*?)</title\s*>', 1) END AS title
+  FROM v
+), fl AS (
+  SELECT *,
+         COALESCE(contains(title, 'Verifying') OR contains(title, 'Just a moment')
+                  OR contains(title, 'Cloudflare'), false) AS title_blocked,
+         COALESCE(contains(html, 'Verifying your connection') OR contains(html, 'Just a moment'),
+                  false) AS body_blocked
+  FROM t
+), u AS (
+  SELECT *, error IS NULL AND html IS NOT NULL AND NOT title_blocked AS usable FROM fl
+)"""
+
+DEDUPE_FETCHES_SQL = """
+SELECT fetch_id, any_value(url) AS url, any_value(attempt) AS attempt, any_value(html) AS html,
+       any_value(error) AS error, any_value(fetched_at) AS fetched_at, COUNT(*)::BIGINT AS n_copies
+FROM page_fetches GROUP BY fetch_id
+"""
+
+FLAG_CHALLENGE_PAGES_SQL = _FLAGS + """
+SELECT fetch_id, url, title_blocked, body_blocked FROM u
+"""
+
+RESOLVE_ATTEMPTS_SQL = _FLAGS + """
+, r AS (
+  SELECT *, ROW_NUMBER() OVER (
+      PARTITION BY url
+      ORDER BY usable DESC,
+               CASE WHEN usable THEN fetched_at END ASC, CASE WHEN usable THEN attempt END ASC,
+               CASE WHEN usable THEN fetch_id END ASC,
+               fetched_at DESC, attempt DESC, fetch_id DESC) AS rn
+  FROM u WHERE attempt <= 3
+)
+SELECT url, fetch_id, attempt, fetched_at, usable, title_blocked, error FROM r WHERE rn = 1
+"""
+
+URL_ATTEMPT_STATS_SQL = _FLAGS + """
+SELECT url, COUNT(*)::BIGINT AS n_fetches, COUNT(error)::BIGINT AS n_errors,
+       COUNT(*) FILTER (WHERE usable)::BIGINT AS n_usable, MAX(attempt) AS max_attempt,
+       MIN(fetched_at) AS first_at, MAX(fetched_at) AS last_at
+FROM u GROUP BY url
+"""
+
+FETCH_DAILY_HEALTH_SQL = _FLAGS + """
+SELECT CAST(timezone('UTC', fetched_at) AS DATE) AS day,
+       CASE WHEN contains(url, '/search?query=') THEN 'search'
+            WHEN contains(url, '/review/') THEN 'profile' ELSE 'other' END AS kind,
+       COUNT(*)::BIGINT AS n_fetches, COUNT(error)::BIGINT AS n_errors,
+       COUNT(*) FILTER (WHERE title_blocked)::BIGINT AS n_challenges,
+       SUM(copies - 1)::BIGINT AS n_redelivered,
+       COUNT(*) FILTER (WHERE attempt > 1)::BIGINT AS n_retries
+FROM u GROUP BY ALL
+"""
+
+FIRST_SEARCH_HIT_SQL = _FLAGS + r"""
+, cards AS (
+  SELECT fetch_id, url,
+         list_filter(regexp_extract_all(vis, '(?i)<a\s[^>]*>'),
+                     x -> regexp_matches(x, '\sname\s*=\s*"business-unit-card"'))[1] AS card
+  FROM u WHERE html IS NOT NULL AND contains(url, '/search?query=')
+)
+SELECT fetch_id, url,
+       CASE WHEN regexp_matches(card, '\shref\s*=\s*"')
+            THEN 'https://reviews.example' || regexp_extract(card, '\shref\s*=\s*"([^"]*)"', 1)
+       END AS business_url
+FROM cards
+"""

@@ -132,3 +132,25 @@ def profile_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
     return j.select("business_url", F.col("o.rating").alias("rating_old"), "rating_new",
                     F.col("o.review_count").alias("review_count_old"), "review_count_new",
                     changed.alias("changed"))
+
+
+# Reference SQL (DuckDB) for the published-result checks.
+VALIDATE_PUBLISHED_RESULTS_SQL = r"""
+SELECT file_name, line_no, reason IS NULL AS valid, reason FROM (
+  SELECT file_name, line_no,
+    CASE WHEN business_url IS NULL OR NOT starts_with(business_url, 'https://reviews.example/review/')
+           THEN 'missing_url'
+         WHEN business_name IS NULL OR business_name = '' THEN 'missing_name'
+         WHEN rating IS NULL OR NOT regexp_full_match(rating, '[0-5](,[0-9])?') THEN 'bad_rating'
+         WHEN review_count IS NULL OR NOT regexp_full_match(review_count, '[0-9]+') THEN 'bad_count'
+         WHEN is_claimed IS NULL OR is_claimed NOT IN ('True', 'False') THEN 'bad_claimed'
+         WHEN (five_star_percentage IS NOT NULL
+               AND NOT regexp_full_match(five_star_percentage, '[0-9]+[  ]?%'))
+           OR (one_star_percentage IS NOT NULL
+               AND NOT regexp_full_match(one_star_percentage, '[0-9]+[  ]?%')) THEN 'bad_share'
+         WHEN latest_review_date IS NOT NULL AND NOT regexp_full_match(
+               latest_review_date, '[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}\.[0-9]{3}Z')
+           THEN 'bad_date'
+    END AS reason
+  FROM published_results)
+"""

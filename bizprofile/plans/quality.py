@@ -265,3 +265,46 @@ def lead_scoring(spark: SparkSession, tables_dir: str) -> DataFrame:
     return df.select(
         KEY, "source_file", "company_name", F.round(score, 2).alias("score"),
         F.when(score >= 60, "A").when(score >= 35, "B").otherwise("C").alias("tier"))
+
+
+# Reference SQL (DuckDB) for lead-sheet figures that SQL states directly.
+DUPLICATE_ROWS_SQL = """
+SELECT COUNT(*)::BIGINT AS n_rows,
+       (COUNT(*) - (SELECT COUNT(*) FROM (SELECT DISTINCT * FROM lead_sheet)))::BIGINT
+         AS n_duplicates
+FROM lead_sheet
+"""
+
+CLIPPED_HISTOGRAM_SQL = """
+WITH v AS (
+  SELECT LEAST(GREATEST(five_star_pct, 0.0), 100.0) AS x FROM lead_sheet
+  WHERE five_star_pct IS NOT NULL AND NOT isnan(five_star_pct)
+), b AS (SELECT LEAST(FLOOR(x / 2.5), 39)::INTEGER AS bin FROM v)
+SELECT g.bin::INTEGER AS bin, (g.bin * 2.5)::DOUBLE AS lo, ((g.bin + 1) * 2.5)::DOUBLE AS hi,
+       COUNT(b.bin)::BIGINT AS n
+FROM range(40) g(bin) LEFT JOIN b ON b.bin = g.bin GROUP BY g.bin
+"""
+
+CLEAN_PHONE_SQL = r"""
+SELECT lead_id, phone,
+       CASE WHEN regexp_full_match(regexp_replace(phone, '[\s\p{Z}.\-()]', '', 'g'), '\+?[0-9]{6,15}')
+            THEN regexp_replace(phone, '[\s\p{Z}.\-()]', '', 'g') END AS phone_clean
+FROM lead_sheet
+"""
+
+NUMERIC_SUMMARY_SQL = """
+WITH v AS (
+  UNPIVOT (SELECT rating::DOUBLE AS rating, review_count::DOUBLE AS review_count,
+                  five_star_pct::DOUBLE AS five_star_pct, one_star_pct::DOUBLE AS one_star_pct,
+                  age_days::DOUBLE AS age_days, age_years::DOUBLE AS age_years,
+                  response_rate::DOUBLE AS response_rate, reply_hours::DOUBLE AS reply_hours
+           FROM lead_sheet)
+  ON COLUMNS(*) INTO NAME column_name VALUE x
+), c AS (SELECT * FROM v WHERE NOT isnan(x)),
+m AS (SELECT column_name, AVG(x) AS mu FROM c GROUP BY column_name)
+SELECT c.column_name, COUNT(*)::BIGINT AS n, AVG(x) AS mean, MEDIAN(x)::DOUBLE AS median,
+       MAX(x) AS max,
+       CASE WHEN AVG((x - mu) ^ 2) > 0 THEN AVG((x - mu) ^ 3) / AVG((x - mu) ^ 2) ^ 1.5 END
+         AS skewness
+FROM c JOIN m USING (column_name) GROUP BY c.column_name
+"""
