@@ -222,7 +222,7 @@ FIRST_SEARCH_HIT_SQL = _FLAGS + r"""
 , cards AS (
   SELECT fetch_id, url,
          list_filter(regexp_extract_all(vis, '(?i)<a\s[^>]*>'),
-                     x -> regexp_matches(x, '\sname\s*=\s*"business-unit-card"'))[1] AS card
+                     lambda x: regexp_matches(x, '\sname\s*=\s*"business-unit-card"'))[1] AS card
   FROM u WHERE html IS NOT NULL AND contains(url, '/search?query=')
 )
 SELECT fetch_id, url,

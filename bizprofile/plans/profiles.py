@@ -145,9 +145,9 @@ SELECT file_name, line_no, reason IS NULL AS valid, reason FROM (
          WHEN review_count IS NULL OR NOT regexp_full_match(review_count, '[0-9]+') THEN 'bad_count'
          WHEN is_claimed IS NULL OR is_claimed NOT IN ('True', 'False') THEN 'bad_claimed'
          WHEN (five_star_percentage IS NOT NULL
-               AND NOT regexp_full_match(five_star_percentage, '[0-9]+[  ]?%'))
+               AND NOT regexp_full_match(five_star_percentage, '[0-9]+[\x{00A0} ]?%'))
            OR (one_star_percentage IS NOT NULL
-               AND NOT regexp_full_match(one_star_percentage, '[0-9]+[  ]?%')) THEN 'bad_share'
+               AND NOT regexp_full_match(one_star_percentage, '[0-9]+[\x{00A0} ]?%')) THEN 'bad_share'
          WHEN latest_review_date IS NOT NULL AND NOT regexp_full_match(
                latest_review_date, '[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}\.[0-9]{3}Z')
            THEN 'bad_date'
