@@ -35,7 +35,8 @@ def resolved_search(fetches: DataFrame, rules: SiteRules = DEFAULT_RULES) -> Dat
 def resolved_profiles(fetches: DataFrame, carry: list[str] | None = None,
                       rules: SiteRules = DEFAULT_RULES) -> DataFrame:
     need = ["body_blocked", "html_empty", "business_name"] + list(carry or [])
-    return resolve_attempts(profile_facts(fetches, rules), list(dict.fromkeys(need)), rules)
+    need = list(dict.fromkeys(need))
+    return resolve_attempts(profile_facts(fetches, rules, need), need, rules)
 
 
 def classify(s: str = "s_", p: str = "p_") -> tuple[Column, ...]:

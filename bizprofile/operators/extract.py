@@ -45,16 +45,74 @@ def _first(arr: Column, pred) -> Column:
     return F.get(F.filter(arr, pred), 0)
 
 
-def with_page_parts(pages: DataFrame) -> DataFrame:
-    """Adds the flat page facts: parsed JSON, links, element facts and page text."""
+# Fields whose markup fallback reads the element facts (the Python pass), the
+# link table (a JVM regex scan) or the page text. Social links and the review
+# summary are markup only; the other fields read markup only when their JSON
+# value is absent.
+ELEMENT_FACT_FIELDS = ("business_name", "rating", "review_count", "address", "company_details",
+                       "latest_review_date", "latest_review_text", "social_media_links",
+                       "review_summary")
+LINK_FIELDS = ("phone_number", "email", "website_url", "category")
+TEXT_FIELDS = ("five_star_percentage", "one_star_percentage")
+EXTRACTED_FIELDS = ELEMENT_FACT_FIELDS + LINK_FIELDS + TEXT_FIELDS + (
+    "location_country", "is_claimed")
+
+
+def _json_decides(field: str) -> Column:
+    """True where the embedded JSON alone decides ``field`` (no markup is read)."""
+    c = F.col("_bu.contactInfo")
+    json_value = {
+        "business_name": lambda: _name_parts()[0],
+        "rating": lambda: _rating_parts()[0],
+        "review_count": lambda: _count_parts()[0],
+        "phone_number": lambda: empty_to_null(c["phone"]),
+        "email": lambda: empty_to_null(c["email"]),
+        "website_url": lambda: empty_to_null(F.col("_bu.websiteUrl")),
+        "category": lambda: _category_parts()[0],
+        "address": lambda: _address_parts()[0],
+        "company_details": lambda: _details_parts()[0],
+    }
+    if field in ("latest_review_date", "latest_review_text"):
+        return _review_parts()[field][0]
+    if field in json_value:
+        return json_value[field]().isNotNull()
+    return F.lit(False)
+
+
+def _needed(fields, group) -> Column:
+    """Whether any requested field of ``group`` has to read the markup of a page."""
+    need = F.lit(False)
+    for f in fields:
+        if f in group:
+            need = need | ~F.coalesce(_json_decides(f), F.lit(False))
+    return need
+
+
+def with_page_parts(pages: DataFrame, fields=None) -> DataFrame:
+    """Adds the flat page facts: parsed JSON, links, element facts and page text.
+
+    ``fields`` names the extracted fields that will be read (all by default).
+    Links, element facts and page text are computed only on pages where one of
+    those fields needs them; elsewhere they are NULL. The Python element-facts
+    pass receives NULL instead of the page there and returns at once, so pages
+    whose JSON answers every requested field never cross to Python.
+    """
+    fields = EXTRACTED_FIELDS if fields is None else tuple(fields)
     parsed = pages.withColumn("_json", H.parse_page_json(H.embedded_json_text(F.col("html"))))
-    return parsed.select(
+    parsed = parsed.select(
         "*",
         F.col("_json.props.pageProps.businessUnit").alias("_bu"),
-        F.col("_json.props.pageProps.reviews").alias("_reviews"),
-        F.filter(H.anchors(F.col("html")), lambda a: a["href"].isNotNull()).alias("_links"),
-        element_facts(H.strip_script_bodies(F.col("html"))).alias("_ef"),
-        H.page_text(F.col("html")).alias("_text"),
+        F.col("_json.props.pageProps.reviews").alias("_reviews"))
+    html = F.col("html")
+    need_links = _needed(fields, LINK_FIELDS)
+    need_facts = _needed(fields, ELEMENT_FACT_FIELDS)
+    need_text = _needed(fields, TEXT_FIELDS)
+    return parsed.select(
+        "*",
+        F.when(need_links, F.filter(H.anchors(html), lambda a: a["href"].isNotNull()))
+        .alias("_links"),
+        element_facts(H.strip_script_bodies(F.when(need_facts, html))).alias("_ef"),
+        F.when(need_text, H.page_text(html)).alias("_text"),
     )
 
 
@@ -203,28 +261,43 @@ def field_columns(rules: SiteRules = DEFAULT_RULES) -> dict[str, Column]:
     return out
 
 
-def extract_fields(pages: DataFrame, rules: SiteRules = DEFAULT_RULES) -> DataFrame:
-    """All extracted fields of each page, before the record filter.
+def extract_fields(pages: DataFrame, rules: SiteRules = DEFAULT_RULES,
+                   fields=None) -> DataFrame:
+    """Extracted fields of each page, before the record filter.
 
     Input: fetch rows (``fetch_id, url, html`` at least). Output: the input
-    columns except ``html``, plus the 19 business fields (``source_url`` NULL),
-    their ``__src`` markers, the raw descriptions, ``title_blocked``,
-    ``body_blocked`` and ``html_empty``.
+    columns except ``html``, ``title_blocked``, ``body_blocked``,
+    ``html_empty``, ``business_url`` (the page url), ``source_url`` (NULL) and
+    the extracted fields with their ``__src`` markers and raw descriptions.
+    ``fields`` limits the extraction to those fields (all by default): markup
+    is then read only where one of them needs it, and only they are returned.
     """
+    wanted = EXTRACTED_FIELDS if fields is None else tuple(dict.fromkeys(fields))
     flagged = page_flags(pages, rules).withColumn("html_empty", F.col("html") == "")
-    parts = with_page_parts(flagged)
-    fields = field_columns(rules)
+    parts = with_page_parts(flagged, wanted)
+    columns = field_columns(rules)
     keep = [c for c in pages.columns if c != "html"]
     projected = parts.select(
         *keep, "title_blocked", "body_blocked", "html_empty",
-        *[v.alias(k) for k, v in fields.items()])
-    return projected.select(
+        *[v.alias(k) for k, v in columns.items()])
+    out = projected.select(
         "*",
         scrub_summary(F.col("review_summary_raw"), rules).alias("review_summary"),
         scrub_details(F.col("company_details_raw"), rules).alias("company_details"),
         F.col("url").alias("business_url"),
         null_str().alias("source_url"),
     )
+    if fields is None:
+        return out
+
+    def raw(f: str) -> str:
+        return f + "_raw" if f in ("review_summary", "company_details") else f
+
+    extra = []
+    for f in wanted:
+        extra += [f, raw(f)] + [c for c in (f + "__src", raw(f) + "__src") if c in out.columns]
+    base = keep + ["title_blocked", "body_blocked", "html_empty", "business_url", "source_url"]
+    return out.select(*dict.fromkeys(base + extra))
 
 
 def is_record(rules: SiteRules = DEFAULT_RULES) -> Column:

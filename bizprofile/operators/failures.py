@@ -85,7 +85,7 @@ def retry_lookup(pairs: DataFrame, fetches: DataFrame, carry: list[str] | None =
     need = list(dict.fromkeys(need))
     pages = fetches.where(~F.col("url").contains(rules.search_path)).join(
         wanted.select("url").distinct(), "url", "left_semi")
-    p_pick = resolve_after(wanted, profile_facts(pages, rules), need, rules)
+    p_pick = resolve_after(wanted, profile_facts(pages, rules, need), need, rules)
     p_cols = _spread("p_") + [F.col(f"pick.{c}").alias("p_" + c) for c in need]
     joined = with_s.join(p_pick.select("qid", *p_cols), "qid", "left")
     status, error, message, decided_at, rule = classify()

@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from bizprofile.functions import html as H
-from bizprofile.operators.extract import extract_fields, page_flags
+from bizprofile.operators.extract import EXTRACTED_FIELDS, extract_fields, page_flags
 from bizprofile.rules import DEFAULT_RULES, SiteRules
 
 
@@ -59,10 +59,16 @@ def _with_extra(fetches: DataFrame, rules: SiteRules, **extra: Column) -> DataFr
     ).withColumn("usable", usable(rules))
 
 
-def profile_facts(fetches: DataFrame, rules: SiteRules = DEFAULT_RULES) -> DataFrame:
-    """Facts of every non-search fetch, with the extracted business fields."""
+def profile_facts(fetches: DataFrame, rules: SiteRules = DEFAULT_RULES,
+                  fields=None) -> DataFrame:
+    """Facts of every non-search fetch, with the extracted business fields.
+
+    ``fields`` names the columns the caller reads; only the extracted fields
+    among them are computed (all when omitted).
+    """
     pages = fetches.where(~F.col("url").contains(rules.search_path))
-    fields = extract_fields(pages, rules)
+    wanted = None if fields is None else [f for f in fields if f in EXTRACTED_FIELDS]
+    fields = extract_fields(pages, rules, wanted)
     return fields.select(
         "*", F.col("html_empty").isNotNull().alias("html_present"),
         kind_of(F.col("url"), rules).alias("kind"),

@@ -12,10 +12,16 @@ from bizprofile.rules import DEFAULT_RULES
 from bizprofile.sources import tables as T
 
 
-def _fields(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Extracted fields of every stored profile page with html, one row per fetch_id."""
+def _all_fields(spark: SparkSession, tables_dir: str, *fields: str) -> DataFrame:
+    """All columns of the extraction of the given fields over every stored
+    profile page with html, one row per fetch_id."""
     pages = X.profile_pages(T.page_fetches(spark, tables_dir))
-    return X.extract_fields(pages).dropDuplicates(["fetch_id"])
+    return X.extract_fields(pages, fields=fields).dropDuplicates(["fetch_id"])
+
+
+def _fields(spark: SparkSession, tables_dir: str, *fields: str) -> DataFrame:
+    """fetch_id and the given extracted fields of every stored profile page."""
+    return _all_fields(spark, tables_dir, *fields).select("fetch_id", *fields)
 
 
 def extract_profiles(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -25,52 +31,52 @@ def extract_profiles(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def extract_business_name(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Business name of each profile page: JSON display name, else the first h1."""
-    return _fields(spark, tables_dir).select("fetch_id", "business_name")
+    return _fields(spark, tables_dir, "business_name")
 
 
 def extract_rating(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Rating text of each profile page with a decimal comma."""
-    return _fields(spark, tables_dir).select("fetch_id", "rating")
+    return _fields(spark, tables_dir, "rating")
 
 
 def extract_review_count(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Review count of each profile page as digits."""
-    return _fields(spark, tables_dir).select("fetch_id", "review_count")
+    return _fields(spark, tables_dir, "review_count")
 
 
 def extract_contacts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Phone, email and website of each profile page, each with its own link fallback."""
-    return _fields(spark, tables_dir).select("fetch_id", "phone_number", "email", "website_url")
+    return _fields(spark, tables_dir, "phone_number", "email", "website_url")
 
 
 def extract_social_links(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Distinct social links of each page's contact block, sorted and joined."""
-    return _fields(spark, tables_dir).select("fetch_id", "social_media_links")
+    return _fields(spark, tables_dir, "social_media_links")
 
 
 def extract_category(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Main category of each profile page."""
-    return _fields(spark, tables_dir).select("fetch_id", "category")
+    return _fields(spark, tables_dir, "category")
 
 
 def extract_address(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Postal address of each profile page as one line."""
-    return _fields(spark, tables_dir).select("fetch_id", "address")
+    return _fields(spark, tables_dir, "address")
 
 
 def extract_country_claimed(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Country code and claimed flag from each profile page's JSON."""
-    return _fields(spark, tables_dir).select("fetch_id", "location_country", "is_claimed")
+    return _fields(spark, tables_dir, "location_country", "is_claimed")
 
 
 def extract_descriptions(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Review summary and company description, boilerplate removed."""
-    return _fields(spark, tables_dir).select("fetch_id", "review_summary", "company_details")
+    return _fields(spark, tables_dir, "review_summary", "company_details")
 
 
 def scrub_boilerplate(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Descriptions after blanking site boilerplate, with whether anything was blanked."""
-    f = _fields(spark, tables_dir)
+    f = _all_fields(spark, tables_dir, "review_summary", "company_details")
     scrubbed = ((F.col("review_summary_raw").isNotNull() & F.col("review_summary").isNull())
                 | (F.col("company_details_raw").isNotNull() & F.col("company_details").isNull()))
     return f.select("fetch_id", "review_summary", "company_details", scrubbed.alias("scrubbed"))
@@ -78,14 +84,12 @@ def scrub_boilerplate(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def extract_star_shares(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Five-star and one-star percentages shown on each profile page."""
-    return _fields(spark, tables_dir).select(
-        "fetch_id", "five_star_percentage", "one_star_percentage")
+    return _fields(spark, tables_dir, "five_star_percentage", "one_star_percentage")
 
 
 def extract_latest_review(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Date and text of each profile page's first listed review."""
-    return _fields(spark, tables_dir).select(
-        "fetch_id", "latest_review_date", "latest_review_text")
+    return _fields(spark, tables_dir, "latest_review_date", "latest_review_text")
 
 
 def extract_links(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from bizprofile.operators import quality as Q
-from bizprofile.session import new_work_dir
+from bizprofile.session import new_work_dir, stable
 from bizprofile.sources import tables as T
 
 KEY = "lead_id"
@@ -135,13 +135,11 @@ def recommendations(profile: DataFrame, corr: DataFrame) -> DataFrame:
 def quality_recommendations(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The report's prioritised action list."""
     df = _leads(spark, tables_dir)
-    return recommendations(Q.column_profile(df), _corr(df))
+    return recommendations(stable(Q.column_profile(df)), stable(_corr(df)))
 
 
-def dataset_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Seven headline figures of the quality report."""
-    df = _leads(spark, tables_dir)
-    profile = Q.column_profile(df)
+def summary_figures(df: DataFrame, profile: DataFrame) -> DataFrame:
+    """The seven headline figures of a table, given its column profile."""
     dup = Q.duplicate_rows(df)
     sources = df.agg(F.count_distinct(F.when(F.col("source_file") != "", F.col("source_file")))
                      .alias("v"))
@@ -163,6 +161,12 @@ def dataset_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     return out.select("metric", F.col("v").cast("bigint").alias("value"))
 
 
+def dataset_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Seven headline figures of the quality report."""
+    df = _leads(spark, tables_dir)
+    return summary_figures(df, stable(Q.column_profile(df)))
+
+
 def quality_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The full report as one long table: section, item, metric, value (as text).
 
@@ -170,8 +174,9 @@ def quality_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     correlations, recommendations.
     """
     df = _leads(spark, tables_dir)
-    profile = Q.column_profile(df).cache()
-    corr = _corr(df).cache()
+    # One profiling pass and one correlation pass feed every section.
+    profile = stable(Q.column_profile(df))
+    corr = stable(_corr(df))
 
     def long(section: str, frame: DataFrame, item: str, metrics: list[str]) -> DataFrame:
         rows = [F.struct(F.lit(m).alias("metric"), F.col(m).cast("string").alias("value"))
@@ -180,7 +185,7 @@ def quality_report(spark: SparkSession, tables_dir: str) -> DataFrame:
                             F.col(item).cast("string").alias("item"),
                             F.inline(F.array(*rows)))
 
-    summary = dataset_summary(spark, tables_dir)
+    summary = summary_figures(df, profile)
     sections = [
         long("summary", summary, "metric", ["value"]),
         long("missing", Q.missing_values(profile), "column_name", ["rank", "n_missing", "pct",
@@ -230,7 +235,7 @@ def clean_leads_run(spark: SparkSession, tables_dir: str, out_dir: str | None =
     """Cleans the lead sheet and writes the cleaned table as Parquet; returns it."""
     out = out_dir or new_work_dir(spark, "clean_leads_run")
     df = _leads(spark, tables_dir)
-    cleaned = clean_leads(df, Q.column_profile(df), _corr(df))
+    cleaned = clean_leads(df, stable(Q.column_profile(df)), stable(_corr(df)))
     path = os.path.join(out, "leads_clean")
     cleaned.write.mode("overwrite").parquet(path)
     return spark.read.parquet(path)

@@ -58,3 +58,15 @@ def new_work_dir(spark: SparkSession, job: str) -> str:
     """A fresh folder for one run of ``job`` under the checkpoint root."""
     root = checkpoint_root(spark)
     return os.path.join(root.rstrip("/"), "bizprofile", job, uuid.uuid4().hex)
+
+
+def stable(df):
+    """``df`` computed once and read back from the shared checkpoint folder.
+
+    For small derived tables (a column profile, a correlation table) that
+    several later steps read: each step then reads the stored rows instead of
+    recomputing the pass over the data, and lineage is cut so a lost executor
+    does not replay it.
+    """
+    checkpoint_root(df.sparkSession)
+    return df.checkpoint(eager=True)
