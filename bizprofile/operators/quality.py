@@ -161,23 +161,101 @@ def dtype_distribution(profile: DataFrame) -> DataFrame:
                          (F.col("n_columns") * 100.0 / total).cast("double").alias("pct"))
 
 
+def _clean_double(name: str) -> Column:
+    c = F.col(f"`{name}`").cast("double")
+    return F.when(~F.isnan(c), c)
+
+
+def exact_order_statistics(df: DataFrame, wanted: dict[str, list[int]], counts: dict[str, int],
+                           bounds: dict[str, tuple], buckets: int = 4096,
+                           max_final: int = 200_000) -> dict[tuple[str, int], float]:
+    """Exact k-th smallest values (0-based ranks) of numeric columns, distributed.
+
+    A global exact percentile would merge every distinct value of a column in
+    one task. Here each search keeps a value range known to hold its rank and
+    the number of values below it. Every pass counts the values of all open
+    searches in ``buckets`` equal-width buckets (a map-side partial
+    aggregation; only bucket counts with their min and max reach the driver),
+    then narrows each search to the bucket that holds its rank. A bucket whose
+    values are all equal answers at once; once a bucket holds at most
+    ``max_final`` values, those values are fetched and the rank is read off.
+    ``bounds`` gives the min and max of each column.
+    """
+    searches = {}
+    for col, ranks in wanted.items():
+        for k in ranks:
+            lo, hi = bounds[col]
+            searches[(col, k)] = {"lo": lo, "hi": hi, "below": 0, "n": counts[col]}
+    found: dict[tuple[str, int], float] = {}
+    while True:
+        open_ = {key: st for key, st in searches.items() if key not in found}
+        for key, st in list(open_.items()):
+            if st["lo"] == st["hi"]:
+                found[key] = st["lo"]
+                del open_[key]
+            elif st["n"] <= max_final:
+                c, (lo, hi) = _clean_double(key[0]), (st["lo"], st["hi"])
+                vals = sorted(r[0] for r in df.where((c >= lo) & (c <= hi)).select(c).collect())
+                found[key] = vals[key[1] - st["below"]]
+                del open_[key]
+        if not open_:
+            return found
+        keyed = list(open_.items())
+        cells = []
+        for i, ((col, _), st) in enumerate(keyed):
+            v = _clean_double(col)
+            width = (st["hi"] - st["lo"]) / buckets
+            b = F.least(F.floor((v - F.lit(st["lo"])) / F.lit(width)), F.lit(buckets - 1))
+            cells.append(F.when((v >= st["lo"]) & (v <= st["hi"]),
+                                F.struct(F.lit(i).alias("s"), b.cast("int").alias("b"),
+                                         v.alias("v"))))
+        hist = (df.select(F.explode(F.array(*cells)).alias("x")).where(F.col("x").isNotNull())
+                .groupBy("x.s", "x.b")
+                .agg(F.count(F.lit(1)).alias("n"), F.min("x.v").alias("lo"),
+                     F.max("x.v").alias("hi")).collect())
+        per: dict[int, list] = {}
+        for r in hist:
+            per.setdefault(r["s"], []).append(r)
+        for i, (key, st) in enumerate(keyed):
+            need = key[1] - st["below"]
+            for r in sorted(per.get(i, []), key=lambda r: r["b"]):
+                if need < r["n"]:
+                    st.update(lo=r["lo"], hi=r["hi"], n=r["n"])
+                    break
+                need -= r["n"]
+                st["below"] += r["n"]
+
+
 def numeric_summary(df: DataFrame, columns: list[str]) -> DataFrame:
     """n, mean, exact median, max and population skewness of numeric columns
-    (NULL and NaN skipped; NULL skewness when the variance is zero)."""
+    (NULL and NaN skipped; NULL skewness when the variance is zero).
+
+    Moments come from one aggregation; the median is an exact distributed
+    selection (:func:`exact_order_statistics`), so no task ever holds all the
+    distinct values of a column.
+    """
     aggs = []
     for i, name in enumerate(columns):
-        c = F.col(f"`{name}`").cast("double")
-        v = F.when(~F.isnan(c), c)
-        aggs += [F.count(v).alias(f"n{i}"), F.avg(v).alias(f"a{i}"), F.median(v).alias(f"md{i}"),
+        v = _clean_double(name)
+        aggs += [F.count(v).alias(f"n{i}"), F.avg(v).alias(f"a{i}"), F.min(v).alias(f"mn{i}"),
                  F.max(v).alias(f"mx{i}"), F.skewness(v).alias(f"s{i}"),
                  F.var_pop(v).alias(f"v{i}")]
-    one = df.agg(*aggs)
-    rows = [F.struct(F.lit(name).alias("column_name"), F.col(f"n{i}").alias("n"),
-                     F.col(f"a{i}").alias("mean"), F.col(f"md{i}").cast("double").alias("median"),
-                     F.col(f"mx{i}").alias("max"),
-                     F.when(F.col(f"v{i}") > 0, F.col(f"s{i}")).alias("skewness"))
-            for i, name in enumerate(columns)]
-    return one.select(F.inline(F.array(*rows)))
+    moments = df.agg(*aggs).first()
+    counts = {c: moments[f"n{i}"] for i, c in enumerate(columns)}
+    ranks = {c: sorted({(n - 1) // 2, n // 2}) for c, n in counts.items() if n}
+    bounds = {c: (moments[f"mn{i}"], moments[f"mx{i}"]) for i, c in enumerate(columns)}
+    picked = exact_order_statistics(df, ranks, counts, bounds)
+    rows = []
+    for i, c in enumerate(columns):
+        n = counts[c]
+        median = (sum(picked[(c, k)] for k in ranks[c]) / len(ranks[c])) if n else None
+        var = moments[f"v{i}"]
+        rows.append((c, n, moments[f"a{i}"] if n else None, median,
+                     moments[f"mx{i}"] if n else None,
+                     moments[f"s{i}"] if n and var and var > 0 else None))
+    return df.sparkSession.createDataFrame(
+        rows, "column_name string, n bigint, mean double, median double, max double, "
+              "skewness double")
 
 
 def clipped_histogram(df: DataFrame, column: str, lo: float, hi: float,
