@@ -31,12 +31,13 @@ CARRY = [f for f in BUSINESS_FIELDS if f not in ("business_url", "source_url")]
 
 
 def stage(df: DataFrame, path: str, partition_by: list[str] | None = None) -> DataFrame:
-    """Writes ``df`` as Parquet and returns the table read back."""
+    """Writes ``df`` as Parquet and returns the table read back (with the
+    written schema, so an empty result reads back as an empty table)."""
     writer = df.write.mode("overwrite")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(path)
-    return df.sparkSession.read.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path).select(*df.columns)
 
 
 def utc_text(ts, fmt: str = LOG_TIME):
