@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 
 from bizprofile.operators.fetches import ATTEMPT_COLUMNS
 from bizprofile.rules import DEFAULT_RULES, SiteRules
+from bizprofile.session import stable
 
 DAY_US = 86_400_000_000
 
@@ -40,8 +41,11 @@ def resolve_after(queries: DataFrame, facts: DataFrame, carry: list[str] | None
     ``carry``.
     """
     cols = list(dict.fromkeys(["url"] + ATTEMPT_COLUMNS + list(carry or [])))
-    counted = (facts.where(F.col("attempt") <= rules.max_attempts)
-               .join(queries.select("url").distinct(), "url", "left_semi"))
+    # The fact rows are read three times below; computing them once (they carry
+    # no page text) keeps the page scan and extraction to a single pass.
+    counted = stable(facts.where(F.col("attempt") <= rules.max_attempts)
+                     .join(queries.select("url").distinct(), "url", "left_semi")
+                     .select(*dict.fromkeys(cols + ["usable"])))
     payload = F.struct(*[F.col(c) for c in cols])
     order = F.struct("fetched_at", "attempt", "fetch_id")
 
