@@ -6,14 +6,15 @@ provided it is after the cutoff. The latest fetch does not depend on the cutoff,
 so it is one partial aggregate per URL. The "next usable fetch after t" is an
 as-of lookup, done without pairing every query with every fetch:
 
-* within a (url, day) bucket, queries and usable fetches are merged and a
+* within a (url, hour) bucket, queries and usable fetches are merged and a
   running ``last(..., ignorenulls)`` over time-descending order hands each
   query the nearest later fetch;
-* across buckets, a small per-(url, day) table of each day's first usable
-  fetch is scanned per URL for the next non-empty later day.
+* across buckets, a small per-(url, hour) table of each hour's first usable
+  fetch is scanned per URL for the next non-empty later hour.
 
-Buckets split a URL fetched very often (a hot business page) into days, so no
-task sorts all of that URL's fetches.
+Buckets split a URL fetched very often (a hot business page) into hours, so no
+task sorts all of that URL's fetches; the per-URL scan across buckets reads at
+most one small row per hour.
 """
 
 from __future__ import annotations
@@ -25,7 +26,7 @@ from bizprofile.operators.fetches import ATTEMPT_COLUMNS
 from bizprofile.rules import DEFAULT_RULES, SiteRules
 from bizprofile.session import stable
 
-DAY_US = 86_400_000_000
+HOUR_US = 3_600_000_000
 
 
 def _bucket(ts: Column, width_us: int) -> Column:
@@ -33,7 +34,7 @@ def _bucket(ts: Column, width_us: int) -> Column:
 
 
 def resolve_after(queries: DataFrame, facts: DataFrame, carry: list[str] | None = None,
-                  rules: SiteRules = DEFAULT_RULES, bucket_us: int = DAY_US) -> DataFrame:
+                  rules: SiteRules = DEFAULT_RULES, bucket_us: int = HOUR_US) -> DataFrame:
     """For each query row (``qid, url, cutoff``) the chosen fetch after ``cutoff``.
 
     Returns ``qid`` and a struct column ``pick`` (NULL when the URL has no

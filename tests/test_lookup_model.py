@@ -125,3 +125,30 @@ def test_search_url_encoding_matches_python(spark):
     df = spark.createDataFrame([(n,) for n in names], "company_name string")
     got = [r[0] for r in df.select(search_url(F.col("company_name"))).collect()]
     assert got == [SEARCH + quote_plus(n or "") for n in names]
+
+
+def test_search_match_quality_matches_model(spark, data_root):
+    tables = os.path.join(data_root, "sf0.01")
+    model = Model(tables)
+    names = pd.read_parquet(os.path.join(tables, "company_names.parquet"))
+
+    def key(text):
+        return " ".join((text or "").lower().split())
+
+    want = {}
+    for file_name, name in zip(names["file_name"], names["company_name"]):
+        name = _norm(name)
+        status, _, url = model.outcome(name)
+        if status != "success":
+            continue
+        found = O.profile_fields(model.resolve(url)["html"])["business_name"]
+        part = int(file_name.rsplit("_part_", 1)[1].split(".")[0]) if "_part_" in file_name else 0
+        a, b = key(name), key(found)
+        c = want.setdefault(part, [0, 0, 0, 0])
+        c[0] += 1
+        c[1] += a == b
+        c[2] += a != b
+        c[3] += a != b and (a in b or b in a)
+    got = {r.part_num: [r.n_success, r.n_same, r.n_different, r.n_contained]
+           for r in lookup.search_match_quality(spark, tables).collect()}
+    assert got == want
