@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -10,6 +12,7 @@ from bizprofile.operators import profiles as PR
 from bizprofile.operators.fetches import utc_day
 from bizprofile.rules import DEFAULT_RULES
 from bizprofile.schemas import BUSINESS_FIELDS
+from bizprofile.session import new_work_dir
 from bizprofile.sources import tables as T
 
 RECORD_FIELDS = [f for f in BUSINESS_FIELDS if f not in ("business_url", "source_url")]
@@ -112,10 +115,20 @@ def typed_profiles(spark: SparkSession, tables_dir: str) -> DataFrame:
     return PR.typed_profiles(T.published_results(spark, tables_dir))
 
 
-def validate_published_results(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Published rows checked against the published formats."""
-    return PR.validate_published(T.published_results(spark, tables_dir)).select(
-        "file_name", "line_no", "valid", "reason")
+def validate_published_results(spark: SparkSession, tables_dir: str,
+                               out_dir: str | None = None) -> DataFrame:
+    """Published rows checked against the published formats.
+
+    Rows that break a format are written, whole and with their reason, to a
+    quarantine table (``<out>/quarantine``, partitioned by reason) so they can
+    be repaired or dropped before the next publish; the check result of every
+    row is returned.
+    """
+    out = out_dir or new_work_dir(spark, "validate_published_results")
+    checked = PR.validate_published(T.published_results(spark, tables_dir))
+    (checked.where(~F.col("valid")).drop("valid")
+     .write.mode("overwrite").partitionBy("reason").parquet(os.path.join(out, "quarantine")))
+    return checked.select("file_name", "line_no", "valid", "reason")
 
 
 def profile_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
