@@ -40,9 +40,12 @@ def without_invisible(html: Column) -> Column:
 
 
 def title_text(html: Column) -> Column:
-    """Text of the first <title> outside comments and scripts; NULL if none."""
-    visible = without_invisible(html)
-    return F.when(visible.rlike(TITLE), F.regexp_extract(visible, TITLE, 1))
+    """Text of the first <title> outside comments and scripts; '' if none.
+
+    Marker tests only ask whether the title contains a phrase, for which a
+    missing and an empty title are alike, so one extraction pass suffices.
+    """
+    return F.regexp_extract(without_invisible(html), TITLE, 1)
 
 
 def contains_any(c: Column, needles) -> Column:

@@ -28,12 +28,17 @@ ONE_STAR = r"(?iU)1(?:\s*étoile|-star)\s*(\d+\s*%)"
 
 
 def page_flags(df: DataFrame, rules: SiteRules = DEFAULT_RULES) -> DataFrame:
-    """Adds ``title_blocked`` and ``body_blocked`` (challenge interstitial markers)."""
-    title = H.title_text(F.col("html"))
-    return df.withColumn(
-        "title_blocked", H.contains_any(title, rules.challenge_title_markers)
+    """Adds ``title_blocked`` and ``body_blocked`` (challenge interstitial markers).
+
+    The title text is its own column, so the page is scanned for it once and
+    each marker test reads the short title.
+    """
+    titled = df.withColumn("_title", H.title_text(F.col("html")))
+    return titled.withColumn(
+        "title_blocked", H.contains_any(F.col("_title"), rules.challenge_title_markers)
     ).withColumn(
-        "body_blocked", H.contains_any(F.col("html"), rules.challenge_body_markers))
+        "body_blocked", H.contains_any(F.col("html"), rules.challenge_body_markers)
+    ).drop("_title")
 
 
 def profile_pages(fetches: DataFrame, rules: SiteRules = DEFAULT_RULES) -> DataFrame:
@@ -98,7 +103,10 @@ def with_page_parts(pages: DataFrame, fields=None) -> DataFrame:
     whose JSON answers every requested field never cross to Python.
     """
     fields = EXTRACTED_FIELDS if fields is None else tuple(fields)
-    parsed = pages.withColumn("_json", H.parse_page_json(H.embedded_json_text(F.col("html"))))
+    # The JSON text is its own column: validation and parsing both read it,
+    # and the page is scanned for it once.
+    parsed = (pages.withColumn("_json_text", H.embedded_json_text(F.col("html")))
+              .withColumn("_json", H.parse_page_json(F.col("_json_text"))).drop("_json_text"))
     parsed = parsed.select(
         "*",
         F.col("_json.props.pageProps.businessUnit").alias("_bu"),

@@ -106,7 +106,8 @@ def extract_links(spark: SparkSession, tables_dir: str) -> DataFrame:
 def extract_embedded_json(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The page-embedded business JSON of every stored page."""
     pages = T.page_fetches(spark, tables_dir).where(F.col("html").isNotNull())
-    j = pages.select("fetch_id", H.parse_page_json(H.embedded_json_text(F.col("html"))).alias("j"))
+    text = pages.select("fetch_id", H.embedded_json_text(F.col("html")).alias("t"))
+    j = text.select("fetch_id", H.parse_page_json(F.col("t")).alias("j"))
     bu = F.col("j.props.pageProps.businessUnit")
     has = F.col("j").isNotNull()
     return j.select(
