@@ -113,7 +113,8 @@ def anchors(html: Column) -> Column:
 def anchor_starts(html: Column) -> Column:
     """Start tags of every <a> outside comments, scripts and styles, as
     ``array<struct<href, name>>`` (cheaper than :func:`anchors` when text is not needed)."""
-    starts = F.regexp_extract_all(without_invisible(html), F.lit(r"(?is)<a(?=[\s>/])" + _ATTRS + ">"), 0)
+    start_tag = r"(?is)<a(?=[\s>/])" + _ATTRS + ">"
+    starts = F.regexp_extract_all(without_invisible(html), F.lit(start_tag), 0)
 
     def one(start: Column) -> Column:
         pairs = _attr_pairs(start)

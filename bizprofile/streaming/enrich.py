@@ -38,7 +38,8 @@ CARRY = [f for f in BUSINESS_FIELDS if f not in ("business_url", "source_url")]
 
 def _resolved(fetches: DataFrame, out_dir: str, rules: SiteRules) -> tuple[DataFrame, DataFrame]:
     spark = fetches.sparkSession
-    s_path, p_path = os.path.join(out_dir, "resolved_search"), os.path.join(out_dir, "resolved_pages")
+    s_path = os.path.join(out_dir, "resolved_search")
+    p_path = os.path.join(out_dir, "resolved_pages")
     E.resolved_search(fetches, rules).write.mode("overwrite").parquet(s_path)
     E.resolved_profiles(fetches, CARRY, rules).write.mode("overwrite").parquet(p_path)
     return spark.read.parquet(s_path), spark.read.parquet(p_path)

@@ -17,7 +17,8 @@ def duck(sql: str, tables_dir: str) -> pd.DataFrame:
     con = duckdb.connect()
     con.execute("SET TimeZone = 'UTC'")
     for t in TABLES:
-        con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{os.path.join(tables_dir, t)}.parquet')")
+        path = os.path.join(tables_dir, t) + ".parquet"
+        con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{path}')")
     return con.execute(sql).df()
 
 
@@ -52,7 +53,8 @@ def same(a, b, tol: float = 1e-6) -> bool:
         return a is None and b is None
     if isinstance(a, (int, float)) and isinstance(b, (int, float)) and not isinstance(a, bool):
         return math.isclose(float(a), float(b), rel_tol=tol, abs_tol=tol)
-    if isinstance(a, (datetime.date, pd.Timestamp)) and isinstance(b, (datetime.date, pd.Timestamp)):
+    moments = (datetime.date, pd.Timestamp)
+    if isinstance(a, moments) and isinstance(b, moments):
         return pd.Timestamp(a) == pd.Timestamp(b)
     return a == b
 
