@@ -28,14 +28,17 @@ def mix(x: np.ndarray) -> np.ndarray:
 
 
 @lru_cache(maxsize=1)
-def _byte_tables() -> tuple[np.ndarray, np.ndarray]:
+def _byte_tables() -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Random value of each byte (A-Z as a-z), and its kind: 0 is a blank. As
+    words, all other bytes are one kind; as tokens, signs are a second one."""
     codes = np.arange(256, dtype=np.uint64)
     lowered = codes.copy()
     lowered[65:91] += np.uint64(32)
     values = mix((lowered + np.uint64(1)) * _BASE)
-    blank = np.zeros(256, dtype=bool)
-    blank[[32, 9, 10, 11, 12, 13]] = True
-    return values, blank
+    words = np.ones(256, dtype=np.uint8)
+    words[[32, 9, 10, 11, 12, 13]] = 0
+    letters = (codes >= 128) | ((lowered >= 97) & (lowered <= 122)) | ((codes >= 48) & (codes <= 57))
+    return values, words, np.where(letters | (words == 0), words, 2).astype(np.uint8)
 
 
 @lru_cache(maxsize=2)
@@ -69,24 +72,22 @@ def text_slices(column: pa.Array, limit: int = SLICE_BYTES) -> Iterator[tuple[in
         first = end
 
 
-def hash_words(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Word hashes of a run of texts, and where each text's words begin."""
-    values, blank = _byte_tables()
+def hash_words(data: np.ndarray, offsets: np.ndarray, signs_apart: bool = False) -> tuple[np.ndarray, np.ndarray]:
+    """Word hashes of a run of texts, and where each text's words begin.
+
+    With ``signs_apart``, runs of signs are words of their own, apart from the
+    letters and digits they touch.
+    """
+    values, as_words, as_tokens = _byte_tables()
     size = len(data)
     if size == 0:
         return np.zeros(0, np.uint64), np.zeros(len(offsets), np.int64)
-    word = np.empty(size + 1, dtype=bool)
-    np.logical_not(blank[data], out=word[:size])
-    word[size] = False
-    text_starts = offsets[:-1][offsets[:-1] < size]
-    before = np.empty(size + 1, dtype=bool)
-    before[0] = False
-    before[1:] = word[:size]
-    starts_mask = word & ~before
-    starts_mask[text_starts] = word[text_starts]
-    ends_mask = before & ~word
-    ends_mask[text_starts] = before[text_starts]
-    starts, ends = np.flatnonzero(starts_mask), np.flatnonzero(ends_mask)
+    kind = np.zeros(size + 2, dtype=np.uint8)
+    kind[1:-1] = (as_tokens if signs_apart else as_words)[data]
+    turns = kind[1:] != kind[:-1]
+    turns[offsets[:-1]] = True
+    turns = np.flatnonzero(turns)
+    starts, ends = turns[kind[turns + 1] > 0], turns[kind[turns] > 0]
     up, down = _powers(1 << max(21, int(size).bit_length()))
     sums = np.zeros(size + 1, dtype=np.uint64)
     np.cumsum(values[data] * up[:size], out=sums[1:])
