@@ -91,8 +91,9 @@ def find_leaks(docs: DataFrame, items: DataFrame) -> DataFrame:
 
 def without_leaks(docs: DataFrame, items: DataFrame) -> DataFrame:
     """``docs`` without the documents that hold a passage of any item."""
-    leaked = find_leaks(docs, items).select(F.col("row_key").alias("leaked_key")).distinct()
-    return docs.join(leaked, F.xxhash64(docs["doc_id"], docs["text"]) == F.col("leaked_key"), "left_anti")
+    leaked = find_leaks(docs, items).select("row_key").distinct()
+    keyed = docs.select(F.struct("*").alias("row"), F.xxhash64("doc_id", "text").alias("row_key"))
+    return keyed.join(leaked, "row_key", "left_anti").select("row.*")
 
 
 def leaked_documents(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -133,11 +133,8 @@ def redact(docs: DataFrame) -> DataFrame:
     Overlapping spans are replaced together under the first one's kind. All
     columns are kept; an n_chars column is set to the new length where a text changed.
     """
-    docs = docs.select(*[F.col(f"`{c}`") for c in docs.columns])
     suspect = F.coalesce(F.col("text").rlike("[0-9@]"), F.lit(False))
-    spans = span_lists(docs).withColumnRenamed("row_key", "span_key")
-    rows = docs.where(suspect)
-    rows = rows.join(spans, F.xxhash64(rows["doc_id"], rows["text"]) == F.col("span_key"), "left")
+    rows = docs.where(suspect).select(F.struct("*").alias("row"), F.xxhash64("doc_id", "text").alias("row_key"))
     labels = ", ".join(f"'<{k.upper()}>'" for k in KINDS)
     merged = F.expr("""aggregate(found, cast(array() as array<struct<start:int,kind:int,end:int>>), (acc, s) ->
         if(size(acc) > 0 and s.start < acc[size(acc) - 1].end,
@@ -145,12 +142,16 @@ def redact(docs: DataFrame) -> DataFrame:
                'kind', acc[size(acc) - 1].kind, 'end', greatest(acc[size(acc) - 1].end, s.end)))),
            concat(acc, array(s))))""")
     pieces = F.expr(f"""concat(array_join(transform(merged, (s, i) -> concat(
-        substring(text, if(i = 0, 0, merged[i - 1].end) + 1, s.start - if(i = 0, 0, merged[i - 1].end)),
-        array({labels})[s.kind])), ''), substring(text, merged[size(merged) - 1].end + 1))""")
-    clean = rows.withColumn("merged", merged).withColumn("text", F.when(F.col("merged").isNotNull(), pieces).otherwise(F.col("text")))
+        substring(row.text, if(i = 0, 0, merged[i - 1].end) + 1, s.start - if(i = 0, 0, merged[i - 1].end)),
+        array({labels})[s.kind])), ''), substring(row.text, merged[size(merged) - 1].end + 1))""")
+    rows = (rows.join(span_lists(docs), "row_key", "left").select("row", merged.alias("merged"))
+            .select("row", F.coalesce(pieces, "row.text").alias("clean")))
+    changed = {"text": F.col("clean")}
     if "n_chars" in docs.columns:
-        clean = clean.withColumn("n_chars", F.when(F.col("merged").isNotNull(), F.length("text")).otherwise(F.col("n_chars")).cast(docs.schema["n_chars"].dataType))
-    return clean.select(docs.columns).unionByName(docs.where(~suspect))
+        length = F.when(F.col("clean") == F.col("row.text"), F.col("row.n_chars")).otherwise(F.length("clean"))
+        changed["n_chars"] = length.cast(docs.schema["n_chars"].dataType)
+    rows = rows.select([changed.get(c, F.col("row").getField(c)).alias(c) for c in docs.columns])
+    return rows.unionByName(docs.where(~suspect))
 
 
 def personal_data_report(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -146,8 +146,8 @@ def jaccard_classes(docs: DataFrame, width: int = 5, percent: int = 80) -> DataF
 
     Returns doc_id, n_shingles (size of its shingle set), component_id (the
     smallest doc_id reachable over links of at least ``percent`` per cent,
-    its own included) and mark (a fingerprint of the set, null for texts
-    without words). Null, empty and blank texts link with nothing. Rows with
+    its own included), component (a hash that only its rows share) and row_key
+    (a hash of doc_id and text). Null, empty and blank texts link with nothing. Rows with
     the same doc_id are documents of their own; a null doc_id never becomes a
     component_id unless its whole component has none. Other columns are ignored.
     """
@@ -194,12 +194,26 @@ def jaccard_classes(docs: DataFrame, width: int = 5, percent: int = 80) -> DataF
     more = _verified(pairs, members, texts, width, percent)
     roots = components(links.unionByName(more))
 
-    rows = rows.select("doc_id", "n", F.when(F.col("n") > 0, F.col("mark")).alias("mark"))
+    rows = rows.select("doc_id", "text_key", "n", F.when(F.col("n") > 0, F.col("mark")).alias("mark"))
     labelled = (rows.join(roots, rows.mark == roots.node, "left")
-                .select("doc_id", "n", "mark", F.coalesce("root", "mark").alias("root")))
+                .select("doc_id", "text_key", "n", F.coalesce("root", "mark").alias("root")))
     lowest = labelled.where("root is not null").groupBy("root").agg(F.min("doc_id").alias("component_id"))
     return labelled.join(lowest, "root", "left").select(
-        "doc_id", F.col("n").alias("n_shingles"), F.coalesce("component_id", "doc_id").alias("component_id"), "mark")
+        "doc_id", F.col("n").alias("n_shingles"), F.coalesce("component_id", "doc_id").alias("component_id"),
+        F.coalesce("root", "text_key").alias("component"), F.col("text_key").alias("row_key"))
+
+
+def without_copies(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFrame:
+    """``docs`` with one document of each near-duplicate class: that with the smallest doc_id.
+
+    All columns are kept. Of rows equal in doc_id and text, one stays. Texts
+    without words are copies of nothing else.
+    """
+    first = F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "row_key")).alias("first")
+    kept = jaccard_classes(docs, width, percent).groupBy("component").agg(first).select(F.col("first.row_key").alias("kept_key"))
+    keyed = docs.select(F.struct("*").alias("row"),
+                        F.xxhash64(F.col("doc_id").cast("long"), F.col("text").cast("string")).alias("kept_key"))
+    return keyed.join(kept, "kept_key", "left_semi").dropDuplicates(["kept_key"]).select("row.*")
 
 
 def _plan(counts: DataFrame, percent: int) -> tuple[np.ndarray, int]:
@@ -253,4 +267,4 @@ def _verified(pairs: DataFrame, members: DataFrame, texts: DataFrame, width: int
 def document_classes(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Near-duplicate classes of the whole ``documents`` table: doc_id, n_shingles, component_id."""
     docs = read_table(spark, tables_dir, "documents", ["doc_id", "text"])
-    return jaccard_classes(docs).drop("mark")
+    return jaccard_classes(docs).select("doc_id", "n_shingles", "component_id")
