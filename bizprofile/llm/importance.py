@@ -60,9 +60,9 @@ def fit_ratio(docs: DataFrame) -> np.ndarray:
     rows count as raw. Target counts are smoothed towards the raw ones. Without
     any target text, all ratios are zero.
     """
-    counts = stable(docs.select("text", F.coalesce("trusted", F.lit(False)).alias("trusted"))
-                    .mapInArrow(_count, "bucket long, raw long, target long")
-                    .groupBy("bucket").agg(F.sum("raw").alias("raw"), F.sum("target").alias("target"))).toPandas()
+    counts = (docs.select("text", F.coalesce("trusted", F.lit(False)).alias("trusted"))
+              .mapInArrow(_count, "bucket long, raw long, target long")
+              .groupBy("bucket").agg(F.sum("raw").alias("raw"), F.sum("target").alias("target"))).toPandas()
     raw, target = np.ones(BUCKETS), np.zeros(BUCKETS)
     raw[counts.bucket.to_numpy(int)] += counts.raw.to_numpy()
     target[counts.bucket.to_numpy(int)] += counts.target.to_numpy()

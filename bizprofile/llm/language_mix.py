@@ -19,7 +19,6 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from bizprofile.llm.wordhash import text_slices
-from bizprofile.session import stable
 from bizprofile.sources.tables import read_table
 
 GRAM_BITS = 15
@@ -71,9 +70,9 @@ def learn(labelled: DataFrame) -> tuple[list[str], np.ndarray]:
     row per language and trigram bucket. Languages are assumed to be few (up to
     some hundreds).
     """
-    found = stable(labelled.select("text", "lang").where("text is not null and lang is not null")
-                   .mapInArrow(_count_grams, "lang string, gram long, n long")
-                   .groupBy("lang", "gram").agg(F.sum("n").alias("n"))).toPandas()
+    found = (labelled.select("text", "lang").where("text is not null and lang is not null")
+             .mapInArrow(_count_grams, "lang string, gram long, n long")
+             .groupBy("lang", "gram").agg(F.sum("n").alias("n"))).toPandas()
     langs = sorted(found.lang.unique())
     table = np.full((len(langs), 1 << GRAM_BITS), 0.5)
     table[found.lang.map({x: i for i, x in enumerate(langs)}).to_numpy(int), found.gram.to_numpy(int)] += found.n.to_numpy()

@@ -21,7 +21,6 @@ from pyspark.sql import functions as F
 
 from bizprofile.llm.graph import staged
 from bizprofile.llm.tokens import WordTokenizer, tokenizer_file
-from bizprofile.session import stable
 from bizprofile.sources.tables import read_table
 
 WINDOW = 2048
@@ -208,8 +207,8 @@ def pack_documents(docs: DataFrame, definition: str, window: int = WINDOW, end:
     width = np.dtype(dtype).itemsize
     n_docs, n_ids = tokens.agg(F.count("*"), F.sum(F.octet_length("ids") / width)).first()
     # One row per vocabulary entry in use.
-    terms = stable(tokens.select("ids").mapInArrow(_frequencies(dtype), "term long, n long")
-                   .groupBy("term").agg(F.sum("n").alias("n"))).toPandas()
+    terms = (tokens.select("ids").mapInArrow(_frequencies(dtype), "term long, n long")
+             .groupBy("term").agg(F.sum("n").alias("n"))).toPandas()
     idf = np.zeros(int(max(terms.term.max() if len(terms) else 0, end)) + 1)
     idf[terms.term.to_numpy(int)] = np.log1p((n_docs - terms.n.to_numpy() + 0.5) / (terms.n.to_numpy() + 0.5))
     order = ["topic", "subtopic", F.xxhash64("doc_id", "ids"), "doc_id"]

@@ -37,6 +37,7 @@ from bizprofile.sources.tables import read_table
 
 SKETCH_BITS = 18
 BITMAP_WORDS = 16
+BROADCAST_ROWS = 500_000
 
 
 def _bucket(shingles: np.ndarray) -> np.ndarray:
@@ -117,21 +118,25 @@ def _entries(width: int, percent: int, ranks: np.ndarray, limit: int) -> Callabl
                                  dtype=np.uint64)
                 marks.append(hash_runs(total, 3).view(np.int64)[0])
                 keys.append(keys_of(shingles).view(np.int64))
-                flips = np.bincount((shingles & np.uint64(BITMAP_WORDS * 64 - 1)).astype(np.int64),
-                                    minlength=BITMAP_WORDS * 64) & 1
-                maps.append(np.packbits(flips.astype(np.uint8), bitorder="little").view(np.int64))
-            bounds = np.concatenate([[0], np.cumsum([len(k) for k in keys])]).astype(np.int32)
-            flat = np.concatenate(keys) if keys else np.zeros(0, np.int64)
-            bits = np.concatenate(maps) if maps else np.zeros(0, np.int64)
-            steps = np.arange(len(maps) + 1, dtype=np.int32) * BITMAP_WORDS
+                maps.append(_parity(shingles) if len(keys[-1]) else keys[-1].view(np.int64))
             yield pa.RecordBatch.from_arrays(
                 [batch.column("doc_id"), batch.column("text_key"), pa.array(sizes, pa.int64()), pa.array(marks, pa.int64()),
-                 pa.ListArray.from_arrays(pa.array(bounds), pa.array(flat)),
-                 pa.ListArray.from_arrays(pa.array(steps), pa.array(bits))],
-                names=["doc_id", "text_key", "n", "mark", "keys", "bits"])
+                 _lists(keys), _lists(maps)], names=["doc_id", "text_key", "n", "mark", "keys", "parity"])
     return run
 
 
+def _parity(shingles: np.ndarray) -> np.ndarray:
+    """Bitmap of at least two bits per shingle, each flipped by the shingles that fall on it."""
+    size = max(BITMAP_WORDS * 64, 1 << (2 * len(shingles) - 1).bit_length())
+    flips = np.bincount((shingles & np.uint64(size - 1)).astype(np.int64), minlength=size) & 1
+    return np.packbits(flips.astype(np.uint8), bitorder="little").view(np.int64)
+
+
+def _lists(arrays: list[np.ndarray]) -> pa.ListArray:
+    bounds = np.concatenate([[0], np.cumsum([len(a) for a in arrays])]).astype(np.int32)
+    return pa.ListArray.from_arrays(pa.array(bounds), pa.array(np.concatenate([np.zeros(0, np.int64), *arrays])))
+
+
 def _full_sets(width: int) -> Callable:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -152,16 +157,16 @@ def jaccard_classes(docs: DataFrame, width: int = 5, percent: int = 80) -> DataF
     component_id unless its whole component has none. Other columns are ignored.
     """
     texts = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
-    counts = stable(texts.select("text").mapInArrow(_sketch(width), "slot long, n long")
-                    .groupBy("slot").agg(F.sum("n").alias("n")))
+    counts = (texts.select("text").mapInArrow(_sketch(width), "slot long, n long")
+              .groupBy("slot").agg(F.sum("n").alias("n")))
     ranks, limit = _plan(counts, percent)
     texts = texts.withColumn("text_key", F.xxhash64("doc_id", "text"))
     rows = staged(texts.mapInArrow(
         _entries(width, percent, ranks, limit),
-        "doc_id long, text_key long, n long, mark long, keys array<long>, bits array<long>"), "shingle_join")
+        "doc_id long, text_key long, n long, mark long, keys array<long>, parity array<long>"), "shingle_join")
 
     classes = (rows.where("size(keys) > 0").groupBy("mark", "n")
-               .agg(F.first("keys").alias("keys"), F.first("bits").alias("bits"), F.min("text_key").alias("text_key")))
+               .agg(F.first("keys").alias("keys")))
     entries = classes.select("mark", "n", F.explode("keys").alias("key"))
     line = Window.partitionBy("key").orderBy(F.xxhash64("key", "mark"), "mark")
     listed = staged(entries.select("key", "mark", "n", F.lag("mark").over(line).alias("prev_mark"),
@@ -169,7 +174,7 @@ def jaccard_classes(docs: DataFrame, width: int = 5, percent: int = 80) -> DataF
                                    F.lead("mark").over(line).alias("next_mark"))
                     .where("prev_mark is not null or next_mark is not null"), "shingle_lists")
     members = staged(rows.join(listed.select("mark").distinct(), "mark", "left_semi").groupBy("mark", "n")
-                     .agg(F.first("bits").alias("bits"), F.min("text_key").alias("text_key")), "shingle_members")
+                     .agg(F.first("parity").alias("parity"), F.min("text_key").alias("text_key")), "shingle_members")
 
     near = listed.where("prev_mark is not null").select(
         F.least("mark", "prev_mark").alias("a"), F.greatest("mark", "prev_mark").alias("b"),
@@ -184,7 +189,7 @@ def jaccard_classes(docs: DataFrame, width: int = 5, percent: int = 80) -> DataF
     groups = placed.groupBy("key", "root").count().groupBy("key").agg(
         F.max_by("root", F.struct("count", "root")).alias("largest"), F.count("*").alias("groups")).where("groups > 1")
     open_lists = placed.join(groups.select("key", "largest"), "key")
-    bits = members.select("mark", "bits")
+    bits = members.select("mark", F.expr(_folded("parity")).alias("bits"))
     open_lists = stable(open_lists.join(bits, "mark"))
     a, b = open_lists.where("root <> largest").alias("a"), open_lists.alias("b")
     across = a.join(b, F.expr(
@@ -242,19 +247,32 @@ def _fits(percent: int, a: str = "a", b: str = "b") -> str:
     return f"{100 - percent} * ({a}.n + {b}.n) >= {100 + percent} * ({differ})"
 
 
-def _with_members(pairs: DataFrame, members: DataFrame) -> DataFrame:
-    one = members.select(F.col("mark").alias("a"), F.struct("n", "bits", "text_key").alias("one"))
-    two = members.select(F.col("mark").alias("b"), F.struct("n", "bits", "text_key").alias("two"))
-    return pairs.join(one, "a").join(two, "b")
+def _folded(parity: str) -> str:
+    """A bitmap folded to the common width; bits that meet are flipped by both their shingles."""
+    return (f"transform(sequence(0, {BITMAP_WORDS - 1}), i -> aggregate(sequence(i, size({parity}) - 1, {BITMAP_WORDS}), "
+            f"cast(0 as long), (acc, k) -> acc ^ {parity}[k]))")
+
+
+def _fits_closely(percent: int) -> str:
+    """As ``_fits``, on the full bitmaps of ``one`` and ``two``; a wider one is folded in half."""
+    half = "least(size(one.parity), size(two.parity))"
+    bit = "if(size({0}.parity) > {1}, {0}.parity[i] ^ {0}.parity[i + {1}], {0}.parity[i])"
+    differ = (f"aggregate(sequence(0, {half} - 1), 0, (acc, i) -> acc + "
+              f"bit_count({bit.format('one', half)} ^ {bit.format('two', half)}))")
+    return f"{100 - percent} * (one.n + two.n) >= {100 + percent} * {differ}"
 
 
 def _verified(pairs: DataFrame, members: DataFrame, texts: DataFrame, width: int, percent: int) -> DataFrame:
     """The pairs (a, b) of set fingerprints whose full sets are similar enough."""
-    pairs = stable(_with_members(pairs, members).where(_fits(percent, "one", "two"))
+    one = members.select(F.col("mark").alias("a"), F.struct("n", "parity", "text_key").alias("one"))
+    two = members.select(F.col("mark").alias("b"), F.struct("n", "parity", "text_key").alias("two"))
+    pairs = stable(pairs.join(one, "a").join(two, "b").where(_fits_closely(percent))
                    .select("a", "b", F.col("one.text_key").alias("a_key"), F.col("two.text_key").alias("b_key")))
-    wanted = pairs.select(F.explode(F.array(
+    wanted = stable(pairs.select(F.explode(F.array(
         F.struct(F.col("a").alias("mark"), F.col("a_key").alias("text_key")),
-        F.struct(F.col("b").alias("mark"), F.col("b_key").alias("text_key")))).alias("w")).select("w.*").distinct()
+        F.struct(F.col("b").alias("mark"), F.col("b_key").alias("text_key")))).alias("w")).select("w.*").distinct())
+    if wanted.count() <= BROADCAST_ROWS:  # else texts are shuffled by key
+        wanted = F.broadcast(wanted)
     sets = staged(texts.join(wanted, "text_key").select("mark", "text")
                   .mapInArrow(_full_sets(width), "mark long, shingles array<long>"), "shingle_sets")
     common = F.size(F.array_intersect("x", "y"))
