@@ -7,6 +7,8 @@ from pyspark.sql import functions as F
 
 from bizprofile.session import new_work_dir, stable
 
+BROADCAST_ROWS = 500_000
+
 
 def staged(df: DataFrame, job: str) -> DataFrame:
     """``df`` written once as Parquet in the cluster's shared folder and read back.
@@ -19,6 +21,13 @@ def staged(df: DataFrame, job: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def broadcast_if_small(keys: DataFrame) -> DataFrame:
+    """A table of a few narrow columns, computed once, marked for broadcast if it has
+    at most 500,000 rows. A larger one is left to be shuffled."""
+    keys = stable(keys)
+    return F.broadcast(keys) if keys.count() <= BROADCAST_ROWS else keys
+
+
 def components(links: DataFrame, a: str = "a", b: str = "b") -> DataFrame:
     """Label every node that occurs in ``links`` with the smallest node it reaches.
 

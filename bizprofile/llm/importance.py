@@ -21,6 +21,8 @@ from bizprofile.session import stable
 from bizprofile.sources.tables import read_table
 
 BUCKETS = 10_000
+# The target model learns from at most so many texts, chosen by a hash of their doc_id.
+TARGETS = 200_000
 DIGITS = 12
 
 
@@ -127,7 +129,8 @@ def resample(docs: DataFrame, trusted: DataFrame, share: float, seed: int = 17)
     both columns stay or go together, and so do rows that tie with the last one.
     An existing log_weight column is replaced.
     """
-    marks = trusted.select(F.col("doc_id").alias("trusted_id")).where("trusted_id is not null").distinct()
+    marks = F.broadcast(trusted.select(F.col("doc_id").alias("trusted_id")).where("trusted_id is not null").distinct()
+                        .orderBy(F.xxhash64("trusted_id"), "trusted_id").limit(TARGETS))
     ratio = fit_ratio(docs.select("doc_id", "text").join(marks, F.col("doc_id") == F.col("trusted_id"), "left")
                       .select("text", F.col("trusted_id").isNotNull().alias("trusted")))
     uniform = (F.shiftrightunsigned(F.xxhash64(F.lit(seed), "doc_id", "text"), 12) + 0.5) / float(1 << 52)

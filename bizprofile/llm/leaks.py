@@ -16,6 +16,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from bizprofile.llm.graph import broadcast_if_small
 from bizprofile.session import stable
 from bizprofile.sources.tables import read_table
 
@@ -91,7 +92,7 @@ def find_leaks(docs: DataFrame, items: DataFrame) -> DataFrame:
 
 def without_leaks(docs: DataFrame, items: DataFrame) -> DataFrame:
     """``docs`` without the documents that hold a passage of any item."""
-    leaked = find_leaks(docs, items).select("row_key").distinct()
+    leaked = broadcast_if_small(find_leaks(docs, items).select("row_key").distinct())
     keyed = docs.select(F.struct("*").alias("row"), F.xxhash64("doc_id", "text").alias("row_key"))
     return keyed.join(leaked, "row_key", "left_anti").select("row.*")
 

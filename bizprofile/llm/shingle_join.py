@@ -30,14 +30,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-from bizprofile.llm.graph import components, staged
+from bizprofile.llm.graph import broadcast_if_small, components, staged
 from bizprofile.llm.wordhash import hash_runs, mix, shingle_sets
 from bizprofile.session import stable
 from bizprofile.sources.tables import read_table
 
 SKETCH_BITS = 18
 BITMAP_WORDS = 16
-BROADCAST_ROWS = 500_000
 
 
 def _bucket(shingles: np.ndarray) -> np.ndarray:
@@ -214,11 +213,17 @@ def without_copies(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFr
     All columns are kept. Of rows equal in doc_id and text, one stays. Texts
     without words are copies of nothing else.
     """
-    first = F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "row_key")).alias("first")
-    kept = jaccard_classes(docs, width, percent).groupBy("component").agg(first).select(F.col("first.row_key").alias("kept_key"))
-    keyed = docs.select(F.struct("*").alias("row"),
-                        F.xxhash64(F.col("doc_id").cast("long"), F.col("text").cast("string")).alias("kept_key"))
-    return keyed.join(kept, "kept_key", "left_semi").dropDuplicates(["kept_key"]).select("row.*")
+    order = F.struct(F.col("doc_id").isNull(), "doc_id", "row_key")
+    classes = stable(jaccard_classes(docs, width, percent).select("component", "row_key", order.alias("place")))
+    groups = classes.groupBy("component").agg(F.min("place").alias("first"), F.count("*").alias("n")).where("n > 1")
+    rest = broadcast_if_small(
+        classes.join(groups, "component").groupBy("row_key")
+        .agg(F.max(F.col("place") != F.col("first")).alias("copy"), F.count("*").alias("n")).where("copy or n > 1"))
+    rows = docs.select(F.struct("*").alias("row"),
+                       F.xxhash64(F.col("doc_id").cast("long"), F.col("text").cast("string")).alias("row_key"))
+    unique = rows.join(rest, "row_key", "left_anti")
+    repeated = rows.join(rest.where("not copy"), "row_key", "left_semi").dropDuplicates(["row_key"])
+    return unique.unionByName(repeated).select("row.*")
 
 
 def _plan(counts: DataFrame, percent: int) -> tuple[np.ndarray, int]:
@@ -268,11 +273,9 @@ def _verified(pairs: DataFrame, members: DataFrame, texts: DataFrame, width: int
     two = members.select(F.col("mark").alias("b"), F.struct("n", "parity", "text_key").alias("two"))
     pairs = stable(pairs.join(one, "a").join(two, "b").where(_fits_closely(percent))
                    .select("a", "b", F.col("one.text_key").alias("a_key"), F.col("two.text_key").alias("b_key")))
-    wanted = stable(pairs.select(F.explode(F.array(
+    wanted = broadcast_if_small(pairs.select(F.explode(F.array(
         F.struct(F.col("a").alias("mark"), F.col("a_key").alias("text_key")),
         F.struct(F.col("b").alias("mark"), F.col("b_key").alias("text_key")))).alias("w")).select("w.*").distinct())
-    if wanted.count() <= BROADCAST_ROWS:  # else texts are shuffled by key
-        wanted = F.broadcast(wanted)
     sets = staged(texts.join(wanted, "text_key").select("mark", "text")
                   .mapInArrow(_full_sets(width), "mark long, shingles array<long>"), "shingle_sets")
     common = F.size(F.array_intersect("x", "y"))
