@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 
 from bizprofile.llm.graph import staged
 from bizprofile.llm.tokens import WordTokenizer, tokenizer_file
+from bizprofile.llm.wordhash import in_parts
 from bizprofile.sources.tables import read_table
 
 WINDOW = 2048
@@ -35,7 +36,7 @@ def _tokenize(definition: str, end: int) -> Callable:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tokenizer = WordTokenizer(definition)
         last = np.array([end], dtype=tokenizer.dtype).tobytes()
-        for batch in batches:
+        for batch in in_parts(batches):
             ids = [tokenizer.encode(text or "") + last for text in batch.column("text").to_pylist()]
             yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(ids, pa.binary())], names=["doc_id", "ids"])
     return run
@@ -59,7 +60,7 @@ def _frequencies(dtype: str) -> Callable:
 def _topics(dtype: str, idf: np.ndarray) -> Callable:
     """Adds the two terms that weigh most in each text."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in in_parts(batches):
             tops = np.zeros((batch.num_rows, 2), dtype=np.int64)
             for k, ids in enumerate(batch.column("ids")):
                 terms, counts = np.unique(np.frombuffer(ids.as_buffer(), dtype=dtype), return_counts=True)

@@ -31,7 +31,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from bizprofile.llm.graph import broadcast_if_small, components, staged
-from bizprofile.llm.wordhash import hash_runs, mix, shingle_sets
+from bizprofile.llm.wordhash import hash_runs, in_parts, mix, shingle_sets
 from bizprofile.session import stable
 from bizprofile.sources.tables import read_table
 
@@ -109,7 +109,7 @@ def _entries(width: int, percent: int, ranks: np.ndarray, limit: int) -> Callabl
         return np.concatenate(found)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in in_parts(batches):
             sizes, marks, keys, maps = [], [], [], []
             for shingles in shingle_sets(batch.column("text"), width):
                 sizes.append(len(shingles))
@@ -138,7 +138,7 @@ def _lists(arrays: list[np.ndarray]) -> pa.ListArray:
 
 def _full_sets(width: int) -> Callable:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in in_parts(batches):
             sets = [s.view(np.int64) for s in shingle_sets(batch.column("text"), width)]
             yield pa.RecordBatch.from_arrays([batch.column("mark"), pa.array(sets, pa.list_(pa.int64()))],
                                              names=["mark", "shingles"])

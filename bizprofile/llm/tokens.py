@@ -4,12 +4,12 @@ from __future__ import annotations
 
 import os
 import re
+from array import array
 
-import numpy as np
 from tokenizers import Tokenizer, pre_tokenizers
 
-CACHED_WORDS = 500_000
-_PLAIN = re.compile(r"([A-Za-zÀ-ÖØ-öø-ÿ]+)([.,;:!?]?)")
+CACHED_WORDS = 250_000
+_PLAIN = re.compile(r"([A-Za-zÀ-ÖØ-öø-ÿ]+)([!-/:-@\[-`{-~]*)")
 
 
 def tokenizer_file(name: str, folder: str | None = None) -> str:
@@ -31,19 +31,26 @@ class WordTokenizer(dict):
     def __init__(self, definition: str):
         super().__init__()
         self.tokenizer = Tokenizer.from_str(definition)
-        self.dtype = "<u2" if self.tokenizer.get_vocab_size() <= 1 << 16 else "<u4"
+        self.model = self.tokenizer.model
+        small = self.tokenizer.get_vocab_size() <= 1 << 16
+        self.dtype, self.code = ("<u2", "H") if small else ("<u4", "I")
+        self.older: dict[str, bytes] = {}
         self.letters = _byte_letters()
         samples = ["word", "été", "straße", "señor", "œuvre"[1:]]
         self.plain = all(self._ids(w.title() + ",") == self._plain_ids(w) + self._ids(",") for w in samples)
 
     def _ids(self, word: str) -> bytes:
-        return np.array(self.tokenizer.encode(word, add_special_tokens=False).ids, dtype=self.dtype).tobytes()
+        return array(self.code, self.tokenizer.encode(word, add_special_tokens=False).ids).tobytes()
 
     def _plain_ids(self, word: str) -> bytes:
         as_bytes = word.encode().decode("latin-1").translate(self.letters)
-        return np.array([t.id for t in self.tokenizer.model.tokenize(as_bytes)], dtype=self.dtype).tobytes()
+        return array(self.code, [t.id for t in self.model.tokenize(as_bytes)]).tobytes()
 
     def __missing__(self, word: str) -> bytes:
+        ids = self.older.get(word)
+        if ids is not None:
+            self[word] = ids
+            return ids
         plain = _PLAIN.fullmatch(word) if self.plain else None
         if plain and (plain[2] or not word.islower()):
             ids = self[plain[1].lower()] + (self[plain[2]] if plain[2] else b"")
@@ -53,8 +60,15 @@ class WordTokenizer(dict):
         return ids
 
     def encode(self, text: str) -> bytes:
-        if len(self) > CACHED_WORDS:
+        if len(self) > CACHED_WORDS:  # words of the last generation stay if they are used again
+            self.older = dict(self)
             self.clear()
+        if self.plain:
+            try:
+                text.encode("latin-1")
+                text = text.lower()  # has no special cases within this range
+            except UnicodeEncodeError:
+                pass
         return b"".join(map(self.__getitem__, text.split()))
 
 

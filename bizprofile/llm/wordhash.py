@@ -15,7 +15,7 @@ from functools import lru_cache
 import numpy as np
 import pyarrow as pa
 
-SLICE_BYTES = 2 << 20
+SLICE_BYTES = 1 << 20
 _BASE = np.uint64(0x9E3779B97F4A7C15)
 _FOLD = np.uint64(0xD6E8FEB86659FD93)
 
@@ -41,7 +41,7 @@ def _byte_tables() -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     return values, words, np.where(letters | (words == 0), words, 2).astype(np.uint8)
 
 
-@lru_cache(maxsize=2)
+@lru_cache(maxsize=1)
 def _powers(n: int) -> tuple[np.ndarray, np.ndarray]:
     """base^i and its inverse modulo 2^64 for i below n."""
     inverse = np.uint64(pow(int(_BASE), -1, 1 << 64))
@@ -51,6 +51,13 @@ def _powers(n: int) -> tuple[np.ndarray, np.ndarray]:
     return np.multiply.accumulate(up), np.multiply.accumulate(down)
 
 
+def in_parts(batches: Iterator[pa.RecordBatch], rows: int = 1000) -> Iterator[pa.RecordBatch]:
+    """The same rows in smaller batches, so that what is made from one stays small."""
+    for batch in batches:
+        for first in range(0, batch.num_rows, rows):
+            yield batch.slice(first, rows)
+
+
 def text_slices(column: pa.Array, limit: int = SLICE_BYTES) -> Iterator[tuple[int, int, np.ndarray, np.ndarray]]:
     """Split a string column into runs of rows of about ``limit`` bytes.
 
@@ -88,7 +95,7 @@ def hash_words(data: np.ndarray, offsets: np.ndarray, signs_apart: bool = False)
     turns[offsets[:-1]] = True
     turns = np.flatnonzero(turns)
     starts, ends = turns[kind[turns + 1] > 0], turns[kind[turns] > 0]
-    up, down = _powers(1 << max(21, int(size).bit_length()))
+    up, down = _powers(1 << max(20, int(size).bit_length()))
     sums = np.zeros(size + 1, dtype=np.uint64)
     np.cumsum(values[data] * up[:size], out=sums[1:])
     hashes = mix((sums[ends] - sums[starts]) * down[starts])
