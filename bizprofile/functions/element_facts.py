@@ -79,7 +79,7 @@ class _FactParser(HTMLParser):
         for k, v in attrs:
             attrs_d[k] = "" if v is None else v
         if tag in VOID:
-            self._start(tag, attrs_d, opened=False)
+            self.handle_startendtag(tag, attrs)
             return
         self.stack.append([tag, []])
         self._start(tag, attrs_d, opened=True)

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from bizprofile.functions.text import decode_entities, ustrip
+from bizprofile.functions.text import decode_entities, is_json_object, ustrip
 from bizprofile.schemas import PAGE_JSON
 
 # Comments, and script and style elements with their raw content.
@@ -19,8 +19,9 @@ INVISIBLE = (r"(?is)<!--.*?(?:-->|$)|<script(?=[\s>/])[^>]*>.*?(?:</script\s*>|$
              r"|<style(?=[\s>/])[^>]*>.*?(?:</style\s*>|$)")
 # Comments only (scripts are kept: the embedded JSON lives in one).
 COMMENTS = r"(?s)<!--.*?(?:-->|$)"
-# A start tag's attribute list may quote '>' characters.
-_ATTRS = r"""(?:[^>"']|"[^"]*"|'[^']*')*"""
+# A start tag's attribute list may quote '>' characters. Possessive loops keep
+# the Java regex from recursing on long tags.
+_ATTRS = r"""(?:[^>"']++|"[^"]*+"|'[^']*+')*+"""
 # Any markup token that html.parser treats as a tag, declaration or instruction.
 TAG = r"(?s)</?[a-zA-Z]" + _ATTRS + r">|<![^>]*>|<\?[^>]*>"
 # An anchor element: its start tag and its content up to its end tag, or up to
@@ -69,8 +70,7 @@ def embedded_json_text(html: Column) -> Column:
 
 def parse_page_json(json_text: Column) -> Column:
     """The JSON parsed with the partial page schema; NULL when it is not valid JSON."""
-    valid = F.get_json_object(json_text, "$").isNotNull() & json_text.rlike(r"^\s*\{")
-    return F.when(valid, F.from_json(json_text, PAGE_JSON, {"mode": "PERMISSIVE"}))
+    return F.when(is_json_object(json_text), F.from_json(json_text, PAGE_JSON, {"mode": "PERMISSIVE"}))
 
 
 def _attr_pairs(start_tag: Column) -> Column:

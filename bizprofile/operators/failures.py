@@ -83,8 +83,8 @@ def retry_lookup(pairs: DataFrame, fetches: DataFrame, carry: list[str] | None =
         "qid", F.col("business_url").alias("url"), "cutoff")
     need = ["body_blocked", "html_empty", "business_name"] + list(carry or [])
     need = list(dict.fromkeys(need))
-    pages = fetches.where(~F.col("url").contains(rules.search_path)).join(
-        wanted.select("url").distinct(), "url", "left_semi")
+    # Page text is reduced to facts before any join, so it is never shuffled.
+    pages = fetches.where(~F.col("url").contains(rules.search_path))
     p_pick = resolve_after(wanted, profile_facts(pages, rules, need), need, rules)
     p_cols = _spread("p_") + [F.col(f"pick.{c}").alias("p_" + c) for c in need]
     joined = with_s.join(p_pick.select("qid", *p_cols), "qid", "left")

@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, LongType, StringType, StructField, StructType
 
+from bizprofile.functions.text import is_json_object
 from bizprofile.operators.names import part_number
 
 PROGRESS_BODY = StructType([
@@ -20,17 +21,12 @@ PROGRESS_BODY = StructType([
 ])
 
 
-def _is_object(body: Column) -> Column:
-    return F.coalesce(body.rlike(r"^\s*\{") & F.get_json_object(body, "$").isNotNull(),
-                      F.lit(False))
-
-
 def scan_checkpoints(raw: DataFrame) -> DataFrame:
     """Progress files as rows: file_name, part_num, is_retry, current_file,
     processed_rows, completed. An empty or invalid body, or one whose
     processed_rows is not an integer, counts as zero rows done."""
     parsed = F.from_json(F.col("body"), PROGRESS_BODY)
-    ok = _is_object(F.col("body")) & parsed["processed_rows"].isNotNull()
+    ok = is_json_object(F.col("body")) & parsed["processed_rows"].isNotNull()
     return raw.select(
         "file_name", part_number(F.col("file_name")).alias("part_num"),
         F.col("file_name").startswith("checkpoint_failed_").alias("is_retry"),
@@ -132,7 +128,7 @@ def checkpoint_audit(raw: DataFrame, names_files: DataFrame, log_files: DataFram
     base = raw.select(
         "file_name", "body",
         F.coalesce(F.trim(body).rlike(r"(?U)^\s*$"), F.lit(True)).alias("_empty"),
-        (_is_object(body) & parsed["processed_rows"].isNotNull()).alias("_ok"),
+        (is_json_object(body) & parsed["processed_rows"].isNotNull()).alias("_ok"),
         F.coalesce(F.array_contains(keys, "completed"), F.lit(False)).alias("has_completed"))
     targets = (names_files.select(F.col("name").alias("_t"), F.lit(False).alias("_r"))
                .unionByName(log_files.select(F.col("name").alias("_t"), F.lit(True).alias("_r")))

@@ -18,12 +18,12 @@ from pyspark.sql.types import (
 from bizprofile.functions.text import is_missing
 
 # Value classes of a text column, tried in this order (exact, as written).
-BOOL_RE = r"^(True|False)$"
-INT_RE = r"^[+-]?[0-9]+$"
-FLOAT_RE = r"^[+-]?([0-9]+(\.[0-9]+)?|\.[0-9]+)([eE][+-]?[0-9]+)?$"
+BOOL_RE = r"^(True|False)\z"
+INT_RE = r"^[+-]?[0-9]+\z"
+FLOAT_RE = r"^[+-]?([0-9]+(\.[0-9]+)?|\.[0-9]+)([eE][+-]?[0-9]+)?\z"
 # Text forms accepted as dates.
-DATE_RE = (r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$|^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}$"
-           r"|^[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]+)?(Z|[+-][0-9]{2}:[0-9]{2})$")
+DATE_RE = (r"^[0-9]{4}-[0-9]{2}-[0-9]{2}\z|^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}\z"
+           r"|^[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]+)?(Z|[+-][0-9]{2}:[0-9]{2})\z")
 ISO_UTC = "yyyy-MM-dd'T'HH:mm:ss.SSS'Z'"
 
 INTEGRAL = (LongType, IntegerType, ShortType, ByteType)
@@ -166,9 +166,8 @@ def _clean_double(name: str) -> Column:
     return F.when(~F.isnan(c), c)
 
 
-def exact_order_statistics(df: DataFrame, wanted: dict[str, list[int]], counts: dict[str, int],
-                           bounds: dict[str, tuple], buckets: int = 4096,
-                           max_final: int = 200_000) -> dict[tuple[str, int], float]:
+def exact_order_statistics(df: DataFrame, wanted: dict[str, list[int]],
+                           buckets: int = 4096) -> dict[tuple[str, int], float]:
     """Exact k-th smallest values (0-based ranks) of numeric columns, distributed.
 
     A global exact percentile would merge every distinct value of a column in
@@ -176,39 +175,26 @@ def exact_order_statistics(df: DataFrame, wanted: dict[str, list[int]], counts:
     the number of values below it. Every pass counts the values of all open
     searches in ``buckets`` equal-width buckets (a map-side partial
     aggregation; only bucket counts with their min and max reach the driver),
-    then narrows each search to the bucket that holds its rank. A bucket whose
-    values are all equal answers at once; once a bucket holds at most
-    ``max_final`` values, those values are fetched and the rank is read off.
-    ``bounds`` gives the min and max of each column.
+    then narrows each search to the bucket that holds its rank, until that
+    holds a single value. Infinite values have buckets of their own.
     """
-    searches = {}
-    for col, ranks in wanted.items():
-        for k in ranks:
-            lo, hi = bounds[col]
-            searches[(col, k)] = {"lo": lo, "hi": hi, "below": 0, "n": counts[col]}
+    inf = float("inf")
+    searches = {(col, k): {"lo": None, "hi": None, "below": 0} for col, ranks in wanted.items() for k in ranks}
     found: dict[tuple[str, int], float] = {}
-    while True:
-        open_ = {key: st for key, st in searches.items() if key not in found}
-        for key, st in list(open_.items()):
-            if st["lo"] == st["hi"]:
-                found[key] = st["lo"]
-                del open_[key]
-            elif st["n"] <= max_final:
-                c, (lo, hi) = _clean_double(key[0]), (st["lo"], st["hi"])
-                vals = sorted(r[0] for r in df.where((c >= lo) & (c <= hi)).select(c).collect())
-                found[key] = vals[key[1] - st["below"]]
-                del open_[key]
-        if not open_:
-            return found
-        keyed = list(open_.items())
+    while len(found) < len(searches):
+        keyed = [(key, st) for key, st in searches.items() if key not in found]
         cells = []
         for i, ((col, _), st) in enumerate(keyed):
             v = _clean_double(col)
-            width = (st["hi"] - st["lo"]) / buckets
-            b = F.least(F.floor((v - F.lit(st["lo"])) / F.lit(width)), F.lit(buckets - 1))
-            cells.append(F.when((v >= st["lo"]) & (v <= st["hi"]),
-                                F.struct(F.lit(i).alias("s"), b.cast("int").alias("b"),
-                                         v.alias("v"))))
+            if st["lo"] is None:  # the first pass only learns the range of the finite values
+                inside, b = v.isNotNull(), F.lit(0)
+            else:
+                # Halved, so that the width of the whole double range is finite.
+                lo, width = st["lo"] / 2, st["hi"] / 2 - st["lo"] / 2
+                inside = (v >= st["lo"]) & (v <= st["hi"])
+                b = F.least(F.floor((v / 2 - F.lit(lo)) / F.lit(width) * buckets), F.lit(buckets - 1))
+            b = F.when(v == -inf, -1).when(v == inf, buckets).otherwise(b.cast("int"))
+            cells.append(F.when(inside, F.struct(F.lit(i).alias("s"), b.alias("b"), v.alias("v"))))
         hist = (df.select(F.explode(F.array(*cells)).alias("x")).where(F.col("x").isNotNull())
                 .groupBy("x.s", "x.b")
                 .agg(F.count(F.lit(1)).alias("n"), F.min("x.v").alias("lo"),
@@ -218,12 +204,15 @@ def exact_order_statistics(df: DataFrame, wanted: dict[str, list[int]], counts:
             per.setdefault(r["s"], []).append(r)
         for i, (key, st) in enumerate(keyed):
             need = key[1] - st["below"]
-            for r in sorted(per.get(i, []), key=lambda r: r["b"]):
+            for r in sorted(per[i], key=lambda r: r["b"]):
                 if need < r["n"]:
-                    st.update(lo=r["lo"], hi=r["hi"], n=r["n"])
+                    st.update(lo=r["lo"], hi=r["hi"])
                     break
                 need -= r["n"]
                 st["below"] += r["n"]
+            if st["lo"] == st["hi"]:
+                found[key] = st["lo"]
+    return found
 
 
 def numeric_summary(df: DataFrame, columns: list[str]) -> DataFrame:
@@ -237,14 +226,13 @@ def numeric_summary(df: DataFrame, columns: list[str]) -> DataFrame:
     aggs = []
     for i, name in enumerate(columns):
         v = _clean_double(name)
-        aggs += [F.count(v).alias(f"n{i}"), F.avg(v).alias(f"a{i}"), F.min(v).alias(f"mn{i}"),
+        aggs += [F.count(v).alias(f"n{i}"), F.avg(v).alias(f"a{i}"),
                  F.max(v).alias(f"mx{i}"), F.skewness(v).alias(f"s{i}"),
                  F.var_pop(v).alias(f"v{i}")]
     moments = df.agg(*aggs).first()
     counts = {c: moments[f"n{i}"] for i, c in enumerate(columns)}
     ranks = {c: sorted({(n - 1) // 2, n // 2}) for c, n in counts.items() if n}
-    bounds = {c: (moments[f"mn{i}"], moments[f"mx{i}"]) for i, c in enumerate(columns)}
-    picked = exact_order_statistics(df, ranks, counts, bounds)
+    picked = exact_order_statistics(df, ranks)
     rows = []
     for i, c in enumerate(columns):
         n = counts[c]
@@ -302,6 +290,9 @@ def pair_correlations(df: DataFrame, columns: list[str], chunk: int = 256) -> Da
                          F.col(f"sxx{j}").alias("sxx"), F.col(f"syy{j}").alias("syy"))
                 for j, (a, b) in enumerate(group)]
         parts.append(one.select(F.inline(F.array(*rows))))
+    if not parts:
+        return df.sparkSession.createDataFrame(
+            [], "col_a string, col_b string, pos_a int, pos_b int, abs_r double")
     allp = parts[0]
     for p in parts[1:]:
         allp = allp.unionByName(p)

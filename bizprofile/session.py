@@ -48,6 +48,8 @@ def checkpoint_root(spark: SparkSession) -> str:
         return current
     configured = spark.conf.get("spark.checkpoint.dir", None) or sc.getConf().get(
         "spark.checkpoint.dir", None)
+    if not configured and sc.master.split("[")[0] != "local":
+        raise ValueError("set spark.checkpoint.dir to a folder that all machines of the cluster share")
     if not configured:
         configured = tempfile.mkdtemp(prefix="bizprofile-ckpt-")
     sc.setCheckpointDir(configured)

@@ -27,26 +27,12 @@ def company_names(spark: SparkSession, base_dir: str) -> DataFrame:
     return read_table(spark, base_dir, "company_names")
 
 
-def spread(df: DataFrame) -> DataFrame:
-    """Spread a scan that yields fewer splits than the cluster has cores.
-
-    Page parsing is CPU-bound, so a small table stored as one file would run in
-    one task. Large inputs already have many splits and are left untouched (no
-    shuffle of page text at scale).
-    """
-    spark = df.sparkSession
-    cores = spark.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
-        return df.repartition(cores)
-    return df
-
-
 def page_fetches(spark: SparkSession, base_dir: str, with_html: bool = True) -> DataFrame:
     """Stored fetch attempts: fetch_id, url, attempt, html, error, fetched_at."""
     cols = ["fetch_id", "url", "attempt", "html", "error", "fetched_at"]
     if not with_html:
         return read_table(spark, base_dir, "page_fetches", [c for c in cols if c != "html"])
-    return spread(read_table(spark, base_dir, "page_fetches", cols))
+    return read_table(spark, base_dir, "page_fetches", cols)
 
 
 def failure_logs(spark: SparkSession, base_dir: str) -> DataFrame:

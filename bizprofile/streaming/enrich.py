@@ -16,6 +16,7 @@ not depend on the order in which files arrive.
 from __future__ import annotations
 
 import os
+from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -25,6 +26,7 @@ from bizprofile.operators import enrich as E
 from bizprofile.operators.names import part_number
 from bizprofile.operators.ordinals import dense_ordinal
 from bizprofile.operators.publish import success_records
+from bizprofile.plans.runs import failure_rows
 from bizprofile.rules import DEFAULT_RULES, SiteRules
 from bizprofile.schemas import BUSINESS_FIELDS, FAILURE_FIELDS
 from bizprofile.sources import csv_io
@@ -65,12 +67,8 @@ def run_enrich_stream(spark: SparkSession, names_dir: str, fetches: DataFrame, o
         csv_io.write_partitioned_csv(records, os.path.join(out_dir, "results"),
                                      ["file_name", "batch_id"], BUSINESS_FIELDS, "overwrite")
         pre, post = rules.failures_file.split("{part}")
-        fails = done.where(F.col("status") == "failed").select(
-            F.concat(F.lit(pre), F.col("part_num").cast("string"), F.lit(post)).alias("log_file"),
-            "batch_id", F.coalesce("company_name", F.lit("")).alias("company_name"),
-            "error_type", "error_message",
-            F.date_format(F.to_utc_timestamp(F.col("decided_at"), F.current_timezone()),
-                          "yyyy-MM-dd HH:mm:ss").alias("timestamp"))
+        log_file = F.concat(F.lit(pre), F.col("part_num").cast("string"), F.lit(post))
+        fails = failure_rows(done, datetime.now(timezone.utc).replace(microsecond=0), log_file, keep=["batch_id"])
         csv_io.write_partitioned_csv(fails, os.path.join(out_dir, "failures"),
                                      ["log_file", "batch_id"], FAILURE_FIELDS, "overwrite")
 

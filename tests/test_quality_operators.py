@@ -37,8 +37,7 @@ def test_exact_order_statistics_match_sorting(spark, seed, n):
     if not clean:
         return
     ranks = sorted({0, (len(clean) - 1) // 2, len(clean) // 2, len(clean) - 1})
-    got = Q.exact_order_statistics(df, {"x": ranks}, {"x": len(clean)},
-                                   {"x": (clean[0], clean[-1])}, buckets=4, max_final=5)
+    got = Q.exact_order_statistics(df, {"x": ranks}, buckets=4)
     for k in ranks:
         assert got[("x", k)] == clean[k], k
 
