@@ -10,45 +10,37 @@ from pyspark.sql import functions as F
 from bizprofile.operators import extract as X
 from bizprofile.operators import profiles as PR
 from bizprofile.operators.fetches import utc_day
-from bizprofile.rules import DEFAULT_RULES
-from bizprofile.schemas import BUSINESS_FIELDS
 from bizprofile.session import new_work_dir
 from bizprofile.sources import tables as T
 
-RECORD_FIELDS = [f for f in BUSINESS_FIELDS if f not in ("business_url", "source_url")]
+def current_records(spark: SparkSession, tables_dir: str, fields: list[str]) -> DataFrame:
+    """The newest successful extraction of each business page, with the given fields.
 
-
-def _records(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """extract_profiles records with their fetch time, one row per fetch_id."""
+    Markup is read only on pages where one of those fields, or the name that
+    makes a page a record, needs it.
+    """
     pages = X.profile_pages(T.page_fetches(spark, tables_dir))
-    fields = X.extract_fields(pages)
-    return (fields.where(X.is_record())
-            .select("fetch_id", "fetched_at", "business_url", *RECORD_FIELDS)
-            .dropDuplicates(["fetch_id"]))
-
-
-def current_records(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The newest successful extraction of each business page."""
-    return PR.latest_per_business(_records(spark, tables_dir))
+    records = (X.extract_fields(pages, fields=["business_name", *fields]).where(X.is_record())
+               .select("fetch_id", "fetched_at", "business_url", *fields).dropDuplicates(["fetch_id"]))
+    return PR.latest_per_business(records)
 
 
 def latest_profile_per_business(spark: SparkSession, tables_dir: str) -> DataFrame:
     """One current record per business."""
-    return current_records(spark, tables_dir).select(
-        "business_url", "fetch_id", "fetched_at", "business_name", "rating", "review_count",
-        "category", "location_country", "is_claimed")
+    fields = ["business_name", "rating", "review_count", "category", "location_country", "is_claimed"]
+    return current_records(spark, tables_dir, fields).select("business_url", "fetch_id", "fetched_at", *fields)
 
 
 def rating_histogram(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Current businesses per rating value (steps of 0.1; NULL for unrated)."""
-    cur = current_records(spark, tables_dir)
+    cur = current_records(spark, tables_dir, ["rating"])
     return cur.groupBy(PR.rating_value(F.col("rating")).alias("rating")).agg(
         F.count(F.lit(1)).alias("n_businesses"))
 
 
 def category_rating_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per category: businesses, average rating and total reviews."""
-    cur = current_records(spark, tables_dir)
+    cur = current_records(spark, tables_dir, ["category", "rating", "review_count"])
     return cur.groupBy("category").agg(
         F.count(F.lit(1)).alias("n_businesses"),
         F.avg(PR.rating_value(F.col("rating")).cast("double")).alias("avg_rating"),
@@ -58,7 +50,8 @@ def category_rating_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def contact_coverage(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per country, the share of current records with each kind of contact detail."""
-    cur = current_records(spark, tables_dir)
+    cur = current_records(spark, tables_dir, ["location_country", "phone_number", "email", "website_url", "address",
+                                              "social_media_links"])
     n = F.count(F.lit(1))
 
     def share(c: str):
@@ -75,7 +68,7 @@ SOCIAL_PLATFORMS = ["facebook", "instagram", "twitter", "linkedin", "youtube"]
 
 def social_platform_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Current records linking to each social platform (zero counts kept)."""
-    cur = current_records(spark, tables_dir)
+    cur = current_records(spark, tables_dir, ["social_media_links"])
     low = F.lower(F.col("social_media_links"))
     one = cur.agg(*[F.count_if(F.coalesce(low.contains(p + ".com"), F.lit(False))).alias(p)
                     for p in SOCIAL_PLATFORMS])
@@ -86,7 +79,7 @@ def social_platform_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def stale_reviews(spark: SparkSession, tables_dir: str, max_age_days: int = 90) -> DataFrame:
     """Businesses whose latest review is more than ``max_age_days`` older than the fetch."""
-    cur = current_records(spark, tables_dir)
+    cur = current_records(spark, tables_dir, ["latest_review_date"])
     at = PR.iso_utc(F.col("latest_review_date"))
     age = F.floor((F.unix_micros(F.col("fetched_at")) - F.unix_micros(at)) / F.lit(86_400_000_000))
     return (cur.select("business_url", at.alias("latest_review_at"), "fetched_at",
@@ -96,7 +89,7 @@ def stale_reviews(spark: SparkSession, tables_dir: str, max_age_days: int = 90)
 
 def approx_review_count_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Approximate median, p90 and p99 of current review counts (exact n)."""
-    cur = current_records(spark, tables_dir)
+    cur = current_records(spark, tables_dir, ["review_count"])
     v = PR.count_value(F.col("review_count"))
     q = F.percentile_approx(v, [0.5, 0.9, 0.99], 10000)
     return cur.agg(F.count(v).alias("n"), q.alias("q")).select(
@@ -136,7 +129,7 @@ def profile_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
     pub = T.published_results(spark, tables_dir)
     old = pub.groupBy("business_url").agg(
         F.max_by(F.struct("rating", "review_count"), F.struct("file_name", "line_no")).alias("o"))
-    new = current_records(spark, tables_dir).select(
+    new = current_records(spark, tables_dir, ["rating", "review_count"]).select(
         "business_url", F.col("rating").alias("rating_new"),
         F.col("review_count").alias("review_count_new"))
     j = old.join(new, "business_url", "inner")

@@ -160,7 +160,7 @@ def publish_into(dataset: str, new: DataFrame, staging: str) -> None:
     touched = new.select("file_name").distinct()
     merged = publish_parts(current.join(touched, "file_name", "left_semi"), new)
     staged = stage(merged, staging)
-    (staged.select(*BUSINESS_FIELDS, "file_name").write.mode("overwrite")
+    (staged.select(*BUSINESS_FIELDS, "file_name").hint("rebalance", "file_name").write.mode("overwrite")
      .option("partitionOverwriteMode", "dynamic").partitionBy("file_name").parquet(dataset))
 
 
@@ -174,7 +174,7 @@ def publish_run(spark: SparkSession, tables_dir: str, out_dir: str | None = None
     out = out_dir or new_work_dir(spark, "publish_run")
     dataset = os.path.join(out, "published")
     published = T.published_results(spark, tables_dir)
-    (published.select(*BUSINESS_FIELDS, "file_name").write.mode("overwrite")
+    (published.select(*BUSINESS_FIELDS, "file_name").hint("rebalance", "file_name").write.mode("overwrite")
      .partitionBy("file_name").parquet(dataset))
     new = stage(new_records(spark, tables_dir, rules), os.path.join(out, "new_records"))
     publish_into(dataset, new, os.path.join(out, "staging"))
@@ -182,11 +182,12 @@ def publish_run(spark: SparkSession, tables_dir: str, out_dir: str | None = None
 
 
 def publish_parts_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Published rows after adding the new records to the parts they belong to."""
-    new = new_records(spark, tables_dir)
-    merged = publish_parts(T.published_results(spark, tables_dir), new)
-    return merged.select("file_name", "business_url", "business_name", "source_url", "rating",
-                         "review_count")
+    """Published rows after adding the new records to the parts they belong to.
+
+    The parts are staged and only the touched ones replaced, as in ``publish_run``.
+    """
+    return publish_run(spark, tables_dir).select("file_name", "business_url", "business_name", "source_url",
+                                                 "rating", "review_count")
 
 
 def write_results_csv(spark: SparkSession, tables_dir: str, out_dir: str | None = None,

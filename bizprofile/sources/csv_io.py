@@ -41,9 +41,10 @@ def write_partitioned_csv(df: DataFrame, path: str, partition_cols: list[str],
 
     With ``mode="overwrite"`` only the partitions present in ``df`` are replaced
     (dynamic partition overwrite), which makes a batch write idempotent on its
-    partition key.
+    partition key. Rows are brought together by partition first, so that one
+    value makes about one file; adaptive execution splits very large values.
     """
-    (df.select(*partition_cols, *columns)
+    (df.select(*partition_cols, *columns).hint("rebalance", *partition_cols)
      .write.mode(mode)
      .option("partitionOverwriteMode", "dynamic")
      .options(**WRITE_OPTIONS)

@@ -130,3 +130,19 @@ def test_stream_equals_batch_across_restarts(spark, sf0001):
     batch = E.enrich_companies(names, fetches)
     assert result.count() == raw.count()
     assert _rows(result, OUT) == _rows(batch, OUT)
+
+
+def test_published_parts_equal_the_merge_in_memory(spark, sf0001):
+    got = runs.publish_parts_job(spark, sf0001)
+    want = publish_parts(T.published_results(spark, sf0001), runs.new_records(spark, sf0001)).select(got.columns)
+    assert got.count() == want.count() > 0
+    assert got.exceptAll(want).isEmpty()
+
+
+def test_a_sink_writes_one_file_per_part(spark, scratch):
+    rows = spark.range(0, 4000, 1, 8).selectExpr("concat('part_', id % 5) AS file_name", "string(id) AS name")
+    path = os.path.join(scratch, "sink")
+    csv_io.write_partitioned_csv(rows, path, ["file_name"], ["name"])
+    files = [f for _, _, names in os.walk(path) for f in names if f.endswith(".csv")]
+    assert len(files) == 5
+    assert csv_io.read_partitioned_csv(spark, path, ["name"]).distinct().count() == 4000
