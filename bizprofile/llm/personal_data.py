@@ -32,7 +32,7 @@ FORMATS = {
 }
 KINDS = [*FORMATS, "secret"]
 IDENTIFIER = r"(?<![A-Za-z0-9_-])[A-Za-z0-9_-]{8,}+"
-LABEL = r"([\p{L}_][\p{L}\p{N}_-]*\s{0,3}[=:#]\s{0,3}[\"'(\[]?)$"
+LABEL = r"([\p{L}_][\p{L}\p{N}_-]*[\"']?\s{0,3}[=:#]\s{0,3}[\"'(\[]?)$"
 SEED = r"^(?=.*[0-9])(?=.*[A-Fa-f])[0-9A-Fa-f]{32,}$"
 ROUNDS = 3
 TRUST = 0.7
@@ -41,16 +41,19 @@ SUPPORT = 3
 
 def _matches(rows: DataFrame, pattern: str) -> DataFrame:
     """One row per match in ``text``: row_key, start (in code points), hit and the text just before it."""
-    starts = F.expr("""if(size(hits) = 0, null, aggregate(
-        sequence(0, size(hits) - 1), named_struct('at', 0, 'starts', cast(array() as array<int>)),
+    places = F.expr("""if(size(hits) = 0, null, aggregate(
+        sequence(0, size(hits) - 1),
+        named_struct('at', 0, 'tail', '', 'places', cast(array() as array<struct<start:int,before:string>>)),
         (acc, i) -> named_struct('at', acc.at + length(gaps[i]) + length(hits[i]),
-                                 'starts', concat(acc.starts, array(acc.at + length(gaps[i])))),
-        acc -> acc.starts))""")
+                                 'tail', right(concat(acc.tail, gaps[i], hits[i]), 40),
+                                 'places', concat(acc.places, array(named_struct(
+                                     'start', acc.at + length(gaps[i]), 'before', right(concat(acc.tail, gaps[i]), 40))))),
+        acc -> acc.places))""")
     return (rows.select("row_key", F.split("text", pattern, -1).alias("gaps"),
                         F.regexp_extract_all("text", F.lit(pattern), F.lit(0)).alias("hits"))
-            .select("row_key", starts.alias("start"), F.col("hits").alias("hit"),
-                    F.expr("transform(slice(gaps, 1, size(hits)), g -> right(g, 40))").alias("before"))
-            .select("row_key", F.inline(F.arrays_zip("start", "hit", "before"))))
+            .select("row_key", places.alias("place"), F.col("hits").alias("hit"))
+            .select("row_key", F.inline(F.arrays_zip("place", "hit")))
+            .select("row_key", "place.start", "hit", "place.before"))
 
 
 def _digits(hit: Column) -> Column:

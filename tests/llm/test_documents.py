@@ -122,6 +122,14 @@ def test_identifiers_behind_a_trusted_label_are_found(spark):
     assert clean[6] == 'login key: "<SECRET>"' and clean[7] == 'room: "1234-5678"'
 
 
+@pytest.mark.parametrize("label", ['password = "', "api_token: ", 'secret_key="', '{"token": "', '{"key_2024_main": "'])
+def test_labels_of_any_length_and_quoted_ones_are_learned(spark, label):
+    seeds = [f'login {label}{hashlib.md5(bytes([i])).hexdigest()}"' for i in range(6)]  # made-up keys
+    docs = frame(spark, [*seeds, f'login {label}zz12-yy34-xx"', 'building: "1234-5678"'])
+    clean = {r.doc_id: r.text for r in personal_data.redact(docs).collect()}
+    assert clean[6] == f'login {label}<SECRET>"' and clean[7] == 'building: "1234-5678"'
+
+
 def test_leaks_survive_substitutions(spark):
     rng = random.Random(4)
     words = [f"w{rng.randrange(5000)}" for _ in range(400)]
