@@ -154,6 +154,20 @@ def test_shared_passages_are_found_anywhere(spark):
     assert all(33 <= s.start and s.end <= 84 for s in got[0].repeated)
 
 
+def test_repeated_passages_are_marked_to_their_ends(spark):
+    rng = random.Random(8)
+    text = lambda n: " ".join(f"v{rng.randrange(10**6)}" for _ in range(n))
+    short, left, right = text(50), text(12), text(9)
+    texts = [f"{text(40)} {short} {text(40)}", f"{text(30)} {left} {short} {right} {text(30)}", f"{left} {short} {right}"]
+    got = {r.doc_id: r for r in paragraphs.find_repeats(frame(spark, texts)).collect()}
+
+    def marks(stretches, start, end):  # a similar paragraph may reach two words over the end of what is equal
+        return len(stretches) == 1 and 0 <= start - stretches[0].start <= 2 and 0 <= stretches[0].end - end <= 2
+
+    assert marks(got[0].repeated, 40, 90) and marks(got[1].repeated, 30, 101) and marks(got[2].repeated, 0, 71)
+    assert got[0].removed == [] and marks(got[1].removed, 42, 92) and marks(got[2].removed, 0, 71)
+
+
 def test_packing_is_an_exact_round_trip(spark):
     texts = [*made_up_texts(6, 120), "<|endoftext|> Été, 'tis 3.14!!"]
     definition = tokenizer_file("word_bpe_49k.json")
