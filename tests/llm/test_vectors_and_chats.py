@@ -2,7 +2,10 @@
 
 from __future__ import annotations
 
+import os
+
 import numpy as np
+import pytest
 from tokenizers import Tokenizer
 
 from bizprofile.llm import licences, preferences, vector_graph
@@ -60,3 +63,20 @@ def test_licence_texts_match_in_any_dress(spark):
     got = {r.doc_id: r for r in licences.match_licences(files, licences.known_licences(spark)).collect()}
     assert [got[i].licence for i in range(1, 7)] == ["MIT", "Zlib", None, None, None, None]
     assert got[3].digest and not got[4].digest and not got[6].digest
+
+
+def test_licences_match_under_any_usual_title(spark):
+    mit, bsd = LICENCES["MIT"].removeprefix("MIT License"), LICENCES["BSD-3-Clause"]
+    texts = [mit, "The MIT License (MIT)\n" + mit, "BSD 3-Clause License\n\n" + bsd, "Some other title\n" + mit]
+    files = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    got = {r.doc_id: r.licence for r in licences.match_licences(files, licences.known_licences(spark)).collect()}
+    assert got == {0: "MIT", 1: "MIT", 2: "BSD-3-Clause", 3: None}
+
+
+@pytest.mark.skipif(not os.path.isdir("/usr/share/common-licenses"), reason="the system has no licence texts")
+def test_long_licences_match(spark):
+    names = {"Apache-2.0": "Apache-2.0", "GPL-2": "GPL-2.0", "GPL-3": "GPL-3.0", "LGPL-2.1": "LGPL-2.1", "MPL-2.0": "MPL-2.0"}
+    texts = [(k, open(f"/usr/share/common-licenses/{name}", encoding="utf-8").read()) for k, name in enumerate(names)]
+    files = spark.createDataFrame(texts, "doc_id long, text string")
+    got = {r.doc_id: r.licence for r in licences.match_licences(files, licences.known_licences(spark)).collect()}
+    assert got == dict(enumerate(names.values()))
