@@ -168,6 +168,16 @@ def test_repeated_passages_are_marked_to_their_ends(spark):
     assert got[0].removed == [] and marks(got[1].removed, 42, 92) and marks(got[2].removed, 0, 71)
 
 
+def test_similar_paragraphs_meet_among_many_unlike_ones(spark):
+    common = [f"c{k}" for k in range(25)]
+    texts = []
+    for i in range(40):  # two similar texts each, unlike the other pairs but with much in common
+        words = [*common[:10], f"a{i}", f"b{i}", f"d{i}", *common[13:]]
+        texts += [" ".join(words), " ".join([*words[:24], f"e{i}"])]
+    got = {r.doc_id: len(r.removed) for r in paragraphs.find_repeats(frame(spark, texts)).collect()}
+    assert got == {i: i % 2 for i in range(80)}
+
+
 def test_packing_is_an_exact_round_trip(spark):
     texts = [*made_up_texts(6, 120), "<|endoftext|> Été, 'tis 3.14!!"]
     definition = tokenizer_file("word_bpe_49k.json")
