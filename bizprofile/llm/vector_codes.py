@@ -214,7 +214,7 @@ def first_books(vectors: DataFrame) -> Books:
     books: Books = {}
     rows = vectors.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= ENTRIES).orderBy("length", "rank")
     by_length: dict[int, list] = {}
-    for length, vector in rows.select("length", "vector").toLocalIterator():
+    for length, vector in rows.select("length", "vector").collect():
         by_length.setdefault(length, []).append(vector)
     for length, first in by_length.items():
         for part, entries in enumerate(cut(first, length)):
@@ -267,7 +267,7 @@ def compress(embeddings: DataFrame, rounds: int = ROUNDS) -> DataFrame:
 def moved(books: Books, totals: DataFrame) -> Books:
     """Each entry at the mean of its parts, rounded down; those without parts stay."""
     after = {book: whole(entries, object).copy() for book, entries in books.items()}
-    for book, entry, n, total in totals.toLocalIterator():
+    for book, entry, n, total in totals.collect():
         after[book][entry] = [int(x) // n for x in total]
     return {book: whole(entries, exact_kind(entries)) for book, entries in after.items()}
 
