@@ -40,13 +40,9 @@ def without_invisible(html: Column) -> Column:
     return F.regexp_replace(html, INVISIBLE, "")
 
 
-def title_text(html: Column) -> Column:
-    """Text of the first <title> outside comments and scripts; '' if none.
-
-    Marker tests only ask whether the title contains a phrase, for which a
-    missing and an empty title are alike, so one extraction pass suffices.
-    """
-    return F.regexp_extract(without_invisible(html), TITLE, 1)
+def title_element(html: Column) -> Column:
+    """The first <title> element outside comments and scripts; NULL if none."""
+    return F.regexp_substr(without_invisible(html), F.lit(TITLE))
 
 
 def contains_any(c: Column, needles) -> Column:

@@ -28,14 +28,15 @@ ONE_STAR = r"(?iU)1(?:\s*étoile|-star)\s*(\d+\s*%)"
 
 
 def page_flags(df: DataFrame, rules: SiteRules = DEFAULT_RULES) -> DataFrame:
-    """Adds ``title_blocked`` and ``body_blocked`` (challenge interstitial markers).
+    """Adds ``has_title``, ``title_blocked`` and ``body_blocked`` (challenge interstitial markers).
 
-    The title text is its own column, so the page is scanned for it once and
+    The title element is its own column, so the page is scanned for it once and
     each marker test reads the short title.
     """
-    titled = df.withColumn("_title", H.title_text(F.col("html")))
-    return titled.withColumn(
-        "title_blocked", H.contains_any(F.col("_title"), rules.challenge_title_markers)
+    titled = df.withColumn("_title", H.title_element(F.col("html")))
+    text = F.regexp_extract("_title", H.TITLE, 1)
+    return titled.withColumn("has_title", F.col("_title").isNotNull()).withColumn(
+        "title_blocked", H.contains_any(text, rules.challenge_title_markers)
     ).withColumn(
         "body_blocked", H.contains_any(F.col("html"), rules.challenge_body_markers)
     ).drop("_title")
@@ -274,7 +275,7 @@ def extract_fields(pages: DataFrame, rules: SiteRules = DEFAULT_RULES,
     """Extracted fields of each page, before the record filter.
 
     Input: fetch rows (``fetch_id, url, html`` at least). Output: the input
-    columns except ``html``, ``title_blocked``, ``body_blocked``,
+    columns except ``html``, ``has_title``, ``title_blocked``, ``body_blocked``,
     ``html_empty``, ``business_url`` (the page url), ``source_url`` (NULL) and
     the extracted fields with their ``__src`` markers and raw descriptions.
     ``fields`` limits the extraction to those fields (all by default): markup
@@ -286,7 +287,7 @@ def extract_fields(pages: DataFrame, rules: SiteRules = DEFAULT_RULES,
     columns = field_columns(rules)
     keep = [c for c in pages.columns if c != "html"]
     projected = parts.select(
-        *keep, "title_blocked", "body_blocked", "html_empty",
+        *keep, "has_title", "title_blocked", "body_blocked", "html_empty",
         *[v.alias(k) for k, v in columns.items()])
     out = projected.select(
         "*",
@@ -304,7 +305,7 @@ def extract_fields(pages: DataFrame, rules: SiteRules = DEFAULT_RULES,
     extra = []
     for f in wanted:
         extra += [f, raw(f)] + [c for c in (f + "__src", raw(f) + "__src") if c in out.columns]
-    base = keep + ["title_blocked", "body_blocked", "html_empty", "business_url", "source_url"]
+    base = keep + ["has_title", "title_blocked", "body_blocked", "html_empty", "business_url", "source_url"]
     return out.select(*dict.fromkeys(base + extra))
 
 
@@ -314,6 +315,20 @@ def is_record(rules: SiteRules = DEFAULT_RULES) -> Column:
             & F.col("business_name").isNotNull())
 
 
+def records_by(pages: DataFrame, key: str, columns: list[str], order: Column | None = None,
+               rules: SiteRules = DEFAULT_RULES) -> DataFrame:
+    """The record of each ``key``: the last one in ``order``, or any if all its pages are alike.
+
+    ``pages`` are extracted fields. Whether a page is a record is decided inside the
+    aggregation. A filter would be pushed below the extraction, and each mention of
+    a field in it would parse the page once more.
+    """
+    record = F.when(is_record(rules), F.struct(*columns))
+    best = F.first(record, True) if order is None else F.max_by(record, F.when(is_record(rules), order))
+    found = pages.groupBy(key).agg(best.alias("_record")).where("_record is not null")
+    return found.select(key, *[F.col("_record")[c].alias(c) for c in columns])
+
+
 def extract_profiles(fetches: DataFrame, rules: SiteRules = DEFAULT_RULES) -> DataFrame:
     """One 19-field business record per stored profile page that yields one.
 
@@ -321,7 +336,4 @@ def extract_profiles(fetches: DataFrame, rules: SiteRules = DEFAULT_RULES) -> Da
     ``fetch_id`` (redelivered copies collapse after extraction, so the
     de-duplicating shuffle moves the small record and never the page).
     """
-    fields = extract_fields(profile_pages(fetches, rules), rules)
-    return (fields.where(is_record(rules))
-            .select("fetch_id", *BUSINESS_FIELDS)
-            .dropDuplicates(["fetch_id"]))
+    return records_by(extract_fields(profile_pages(fetches, rules), rules), "fetch_id", BUSINESS_FIELDS, rules=rules)

@@ -66,12 +66,21 @@ def retry_lookup(pairs: DataFrame, fetches: DataFrame, carry: list[str] | None =
     Output: the pair columns, status, error_type, error_message, decided_at,
     rule, business_url, and ``s_``/``p_`` columns of the deciding fetches.
     """
+    need = list(dict.fromkeys(["body_blocked", "html_empty", "business_name", *(carry or [])]))
+    # Page text is reduced to facts before any join, so it is never shuffled.
+    pages = fetches.where(~F.col("url").contains(rules.search_path))
+    return retry_among(pairs, search_facts(fetches, rules), profile_facts(pages, rules, need), carry, rules)
+
+
+def retry_among(pairs: DataFrame, searches: DataFrame, pages: DataFrame, carry: list[str] | None = None,
+                rules: SiteRules = DEFAULT_RULES) -> DataFrame:
+    """:func:`retry_lookup` among the parsed facts of search pages and of business pages."""
     qid = F.concat_ws("\u0001", F.col("log_file"), F.col("company_name"))
     base = pairs.withColumn("qid", qid).withColumn(
         "search_url", search_url(F.col("company_name"), rules))
     s_pick = resolve_after(
         base.select("qid", F.col("search_url").alias("url"), "cutoff"),
-        search_facts(fetches, rules), ["html_empty", "hit_href"], rules)
+        searches, ["html_empty", "hit_href"], rules)
     s_cols = _spread("s_") + [F.col("pick.html_empty").alias("s_html_empty"),
                               F.col("pick.hit_href").alias("s_hit_href")]
     with_s = base.join(s_pick.select("qid", *s_cols), "qid", "left")
@@ -83,9 +92,7 @@ def retry_lookup(pairs: DataFrame, fetches: DataFrame, carry: list[str] | None =
         "qid", F.col("business_url").alias("url"), "cutoff")
     need = ["body_blocked", "html_empty", "business_name"] + list(carry or [])
     need = list(dict.fromkeys(need))
-    # Page text is reduced to facts before any join, so it is never shuffled.
-    pages = fetches.where(~F.col("url").contains(rules.search_path))
-    p_pick = resolve_after(wanted, profile_facts(pages, rules, need), need, rules)
+    p_pick = resolve_after(wanted, pages, need, rules)
     p_cols = _spread("p_") + [F.col(f"pick.{c}").alias("p_" + c) for c in need]
     joined = with_s.join(p_pick.select("qid", *p_cols), "qid", "left")
     status, error, message, decided_at, rule = classify()
@@ -103,12 +110,6 @@ def retry_failures(raw: DataFrame, fetches: DataFrame,
                       (F.col("status") == "success").alias("recovered"))
 
 
-def reconcile_failures(retried: DataFrame) -> DataFrame:
-    """The failure logs after a retry: only names that failed again, with the new error."""
-    return retried.where(F.col("status") == "failed").select(
-        "log_file", "company_name", "error_type")
-
-
 def retry_rounds(raw: DataFrame, fetches: DataFrame,
                  rules: SiteRules = DEFAULT_RULES) -> DataFrame:
     """When each logged failure was recovered, replaying the crawl day by day.

@@ -28,9 +28,12 @@ def kind_of(url: Column, rules: SiteRules = DEFAULT_RULES) -> Column:
 
 
 def flag_challenge_pages(fetches: DataFrame, rules: SiteRules = DEFAULT_RULES) -> DataFrame:
-    """One row per fetch_id: title_blocked and body_blocked challenge markers."""
+    """One row per fetch_id: title_blocked and body_blocked challenge markers.
+
+    Both are false for a page without a title: challenge pages always have one.
+    """
     return (page_flags(fetches.select("fetch_id", "url", "html"), rules)
-            .select("fetch_id", "url", "title_blocked", "body_blocked")
+            .select("fetch_id", "url", "title_blocked", (F.col("has_title") & F.col("body_blocked")).alias("body_blocked"))
             .dropDuplicates(["fetch_id"]))
 
 
@@ -51,7 +54,7 @@ def search_facts(fetches: DataFrame, rules: SiteRules = DEFAULT_RULES) -> DataFr
 def _with_extra(fetches: DataFrame, rules: SiteRules, **extra: Column) -> DataFrame:
     flagged = page_flags(fetches, rules)
     return flagged.select(
-        "fetch_id", "url", "attempt", "error", "fetched_at", "title_blocked", "body_blocked",
+        "fetch_id", "url", "attempt", "error", "fetched_at", "has_title", "title_blocked", "body_blocked",
         F.col("html").isNotNull().alias("html_present"),
         F.coalesce(F.col("html") == "", F.lit(False)).alias("html_empty"),
         kind_of(F.col("url"), rules).alias("kind"),

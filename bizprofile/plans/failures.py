@@ -28,11 +28,6 @@ def retry_failures(spark: SparkSession, tables_dir: str) -> DataFrame:
     return FL.retry_failures(T.failure_logs(spark, tables_dir), T.page_fetches(spark, tables_dir))
 
 
-def reconcile_failures(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The failure logs after a retry."""
-    return FL.reconcile_failures(retry_failures(spark, tables_dir))
-
-
 def retry_rounds(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Day on which each logged failure was recovered, and its final status."""
     return FL.retry_rounds(T.failure_logs(spark, tables_dir), T.page_fetches(spark, tables_dir))

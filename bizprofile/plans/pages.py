@@ -189,7 +189,7 @@ FROM page_fetches GROUP BY fetch_id
 """
 
 FLAG_CHALLENGE_PAGES_SQL = _FLAGS + """
-SELECT fetch_id, url, title_blocked, body_blocked FROM u
+SELECT fetch_id, url, title_blocked, body_blocked AND title IS NOT NULL AS body_blocked FROM u
 """
 
 RESOLVE_ATTEMPTS_SQL = _FLAGS + """

@@ -3,13 +3,16 @@
 from __future__ import annotations
 
 import os
+from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from bizprofile.operators import extract as X
+from bizprofile.operators import page_store
 from bizprofile.operators import profiles as PR
 from bizprofile.operators.fetches import utc_day
+from bizprofile.rules import DEFAULT_RULES
 from bizprofile.session import new_work_dir
 from bizprofile.sources import tables as T
 
@@ -19,10 +22,8 @@ def current_records(spark: SparkSession, tables_dir: str, fields: list[str]) ->
     Markup is read only on pages where one of those fields, or the name that
     makes a page a record, needs it.
     """
-    pages = X.profile_pages(T.page_fetches(spark, tables_dir))
-    records = (X.extract_fields(pages, fields=["business_name", *fields]).where(X.is_record())
-               .select("fetch_id", "fetched_at", "business_url", *fields).dropDuplicates(["fetch_id"]))
-    return PR.latest_per_business(records)
+    pages = X.extract_fields(X.profile_pages(T.page_fetches(spark, tables_dir)), fields=["business_name", *fields])
+    return X.records_by(pages, "business_url", ["fetch_id", "fetched_at", *fields], F.struct("fetched_at", "fetch_id"))
 
 
 def latest_profile_per_business(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -124,6 +125,27 @@ def validate_published_results(spark: SparkSession, tables_dir: str,
     return checked.select("file_name", "line_no", "valid", "reason")
 
 
+# Splits the stored crawl between its first fetches and the later rounds.
+FIRST_RUN = datetime(2026, 4, 1, tzinfo=timezone.utc)
+
+
+def page_facts_store(spark: SparkSession, tables_dir: str, first_run: datetime = FIRST_RUN, store: str | None = None) -> DataFrame:
+    """The store of parsed pages after two runs: over the fetches up to ``first_run``, then over all.
+
+    The second run parses only what the first had not seen.
+    """
+    store = store or os.path.join(new_work_dir(spark, "page_facts_store"), "pages")
+    fetches = T.page_fetches(spark, tables_dir)
+    page_store.add_pages(fetches.where(F.col("fetched_at") <= F.lit(first_run)), store)
+    facts = page_store.add_pages(fetches, store)
+    profile = F.col("url").contains(DEFAULT_RULES.profile_path) & F.col("html_present")
+    return facts.select(
+        "fetch_id", "url", "fetched_at", F.col("run").alias("added_in_run"), "title_blocked",
+        (F.col("has_title") & F.col("body_blocked")).alias("body_blocked"),
+        F.concat(F.lit(DEFAULT_RULES.base_url), F.col("hit_href")).alias("hit_url"),
+        *[F.when(profile, F.col(f)).alias(f) for f in ("business_name", "rating", "review_count")])
+
+
 def profile_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Rating and review-count changes between published and newest extracted records."""
     pub = T.published_results(spark, tables_dir)

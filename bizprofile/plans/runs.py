@@ -1,4 +1,4 @@
-"""End-to-end runs that write their outputs: normal run, retry run, publishing.
+"""End-to-end runs that write their outputs: normal run and file sinks.
 
 Every run writes under a fresh folder of the shared checkpoint directory (or a
 folder given by the caller). The lookup result is written once as Parquet and
@@ -15,10 +15,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from bizprofile.operators import enrich as E
-from bizprofile.operators import failures as FL
 from bizprofile.operators import names as N
+from bizprofile.operators import page_store
 from bizprofile.operators import progress as P
-from bizprofile.operators.publish import publish_parts, success_records
+from bizprofile.operators.publish import success_records
 from bizprofile.rules import DEFAULT_RULES, SiteRules
 from bizprofile.schemas import BUSINESS_FIELDS, FAILURE_FIELDS, OUTCOME_COLUMNS
 from bizprofile.session import new_work_dir
@@ -70,7 +70,7 @@ def _now() -> datetime:
 
 
 def enrich_run(spark: SparkSession, tables_dir: str, out_dir: str | None = None,
-               progress_path: str | None = None, rules: SiteRules = DEFAULT_RULES) -> DataFrame:
+               progress_path: str | None = None, rules: SiteRules = DEFAULT_RULES, pages: str | None = None) -> DataFrame:
     """Normal run: enrich every pending name row; write results, failures, progress.
 
     Pending rows belong to unfinished parts, at or after the part's offset
@@ -78,7 +78,9 @@ def enrich_run(spark: SparkSession, tables_dir: str, out_dir: str | None = None,
     Results and failures are written per part under a partition keyed by the
     batch's starting offset with dynamic overwrite, so repeating a batch after a
     crash replaces its rows instead of appending them again. Progress is written
-    last, as a new checkpoints table at ``<out>/checkpoints``.
+    last, as a new checkpoints table at ``<out>/checkpoints``. ``pages`` is the store
+    of parsed pages, ``<out>/pages`` by default: runs that share one parse each
+    stored fetch once.
     """
     out = out_dir or new_work_dir(spark, "enrich_run")
     raw_names = T.company_names(spark, tables_dir)
@@ -90,7 +92,8 @@ def enrich_run(spark: SparkSession, tables_dir: str, out_dir: str | None = None,
     pending = P.pending_parts(manifest, checkpoints)
     rows = P.resume_rows(names, pending).join(
         pending.select("file_name", F.col("processed_rows").alias("batch_start")), "file_name")
-    outcomes = E.enrich_companies(rows, T.page_fetches(spark, tables_dir), CARRY, rules)
+    facts = page_store.add_pages(T.page_fetches(spark, tables_dir), pages or os.path.join(out, "pages"), rules)
+    outcomes = E.lookup(rows, *page_store.resolved(facts, CARRY, rules), ["file_name", "row_idx"], rules)
     staged = stage(outcomes, os.path.join(out, "outcomes"), ["part_num"])
 
     records = success_records(staged, rules, keep=["batch_start"])
@@ -110,37 +113,6 @@ def enrich_run(spark: SparkSession, tables_dir: str, out_dir: str | None = None,
     return staged.select(*OUTCOME_COLUMNS)
 
 
-def retry_run(spark: SparkSession, tables_dir: str, out_dir: str | None = None,
-              rules: SiteRules = DEFAULT_RULES) -> DataFrame:
-    """Retry run: look up logged failures again against fetches newer than the failure.
-
-    Recovered records go to their part's results (keyed ``batch_start=retry``
-    so a repeat overwrites); the failure logs are rewritten as a new version
-    holding only the names that failed again (recovered and no_results names
-    leave, emptied logs disappear); retry progress is written per log.
-    """
-    out = out_dir or new_work_dir(spark, "retry_run")
-    raw = T.failure_logs(spark, tables_dir)
-    pairs = FL.retry_pairs(raw)
-    looked = FL.retry_lookup(pairs, T.page_fetches(spark, tables_dir), CARRY, rules)
-    staged = stage(looked.withColumn("row_idx", F.lit(0).cast("bigint")),
-                   os.path.join(out, "retried"))
-
-    records = success_records(staged, rules).withColumn("batch_start", F.lit("retry"))
-    csv_io.write_partitioned_csv(records, os.path.join(out, "results"),
-                                 ["file_name", "batch_start"], BUSINESS_FIELDS, "overwrite")
-    again = failure_rows(staged, _now(), F.col("log_file"))
-    csv_io.write_partitioned_csv(again, os.path.join(out, "failure_logs"), ["log_file"],
-                                 FAILURE_FIELDS, "overwrite")
-    done = staged.groupBy("part_num", "log_file").agg(F.count(F.lit(1)).alias("n"))
-    progress = done.select("part_num", F.col("log_file").alias("current_file"),
-                           F.col("n").cast("bigint").alias("processed_rows"),
-                           F.lit(True).alias("completed"))
-    stage(progress_files(progress, rules.retry_progress_file), os.path.join(out, "checkpoints"))
-    return staged.select("log_file", "part_num", "company_name", "status", "error_type",
-                         "business_url")
-
-
 def new_records(spark: SparkSession, tables_dir: str,
                 rules: SiteRules = DEFAULT_RULES) -> DataFrame:
     """Success records of a lookup of every name row, with their row ordinal."""
@@ -149,47 +121,6 @@ def new_records(spark: SparkSession, tables_dir: str,
     return success_records(outcomes, rules)
 
 
-def publish_into(dataset: str, new: DataFrame, staging: str) -> None:
-    """Adds ``new`` records to a published dataset partitioned by file_name.
-
-    The new content of the touched files is staged first (the dataset is read
-    while computing it), then only those partitions are overwritten.
-    """
-    spark = new.sparkSession
-    current = spark.read.parquet(dataset)
-    touched = new.select("file_name").distinct()
-    merged = publish_parts(current.join(touched, "file_name", "left_semi"), new)
-    staged = stage(merged, staging)
-    (staged.select(*BUSINESS_FIELDS, "file_name").hint("rebalance", "file_name").write.mode("overwrite")
-     .option("partitionOverwriteMode", "dynamic").partitionBy("file_name").parquet(dataset))
-
-
-def publish_run(spark: SparkSession, tables_dir: str, out_dir: str | None = None,
-                rules: SiteRules = DEFAULT_RULES) -> DataFrame:
-    """Publishes fresh success records into the published result files.
-
-    The published rows are imported once into a dataset partitioned by file;
-    only files that receive new records are rewritten.
-    """
-    out = out_dir or new_work_dir(spark, "publish_run")
-    dataset = os.path.join(out, "published")
-    published = T.published_results(spark, tables_dir)
-    (published.select(*BUSINESS_FIELDS, "file_name").hint("rebalance", "file_name").write.mode("overwrite")
-     .partitionBy("file_name").parquet(dataset))
-    new = stage(new_records(spark, tables_dir, rules), os.path.join(out, "new_records"))
-    publish_into(dataset, new, os.path.join(out, "staging"))
-    return spark.read.parquet(dataset).select("file_name", *BUSINESS_FIELDS)
-
-
-def publish_parts_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Published rows after adding the new records to the parts they belong to.
-
-    The parts are staged and only the touched ones replaced, as in ``publish_run``.
-    """
-    return publish_run(spark, tables_dir).select("file_name", "business_url", "business_name", "source_url",
-                                                 "rating", "review_count")
-
-
 def write_results_csv(spark: SparkSession, tables_dir: str, out_dir: str | None = None,
                       rules: SiteRules = DEFAULT_RULES) -> DataFrame:
     """Writes success records as per-part result CSVs and returns them read back."""

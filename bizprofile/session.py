@@ -7,6 +7,7 @@ import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
+from pyspark.sql import functions as F
 
 # Settings every job relies on: adaptive execution (coalescing, skew-join
 # splitting), Arrow transfer for the vectorised helpers and no web UI.
@@ -72,3 +73,9 @@ def stable(df):
     """
     checkpoint_root(df.sparkSession)
     return df.checkpoint(eager=True)
+
+
+def broadcast_up_to(keys, rows: int = 500_000):
+    """A narrow table, computed once, marked for broadcast if it has at most ``rows`` rows."""
+    keys = stable(keys)
+    return F.broadcast(keys) if keys.count() <= rows else keys

@@ -24,9 +24,11 @@ SEARCH = "https://reviews.example/search?query="
 
 
 class Model:
-    def __init__(self, tables: str):
+    def __init__(self, tables: str, until=None):
         f = pd.read_parquet(os.path.join(tables, "page_fetches.parquet"))
         f = f.drop_duplicates("fetch_id")
+        if until is not None:
+            f = f[f["fetched_at"] <= until]
         f = f[f["attempt"] <= 3]
         self.by_url = {u: g for u, g in f.groupby("url")}
         self.facts = {}

@@ -13,8 +13,9 @@ from pyspark.sql import functions as F
 
 from bizprofile.operators import enrich as E
 from bizprofile.operators import names as N
+from bizprofile.operators import page_store
 from bizprofile.operators.publish import publish_parts
-from bizprofile.plans import lookup, runs
+from bizprofile.plans import crawl_cycle, lookup, runs
 from bizprofile.schemas import BUSINESS_FIELDS
 from bizprofile.sources import csv_io
 from bizprofile.sources import tables as T
@@ -62,6 +63,12 @@ def test_enrich_run_resumes_without_repeats(spark, sf0001):
     again = runs.enrich_run(spark, sf0001, out_dir=os.path.join(out, "second"),
                             progress_path=os.path.join(out, "checkpoints"))
     assert again.count() == 0
+    # With the same store of parsed pages, a run parses none again.
+    pages = os.path.join(out, "pages")
+    before = page_store.read_pages(spark, pages).count()
+    runs.enrich_run(spark, sf0001, out_dir=os.path.join(out, "third"), pages=pages)
+    stored = page_store.read_pages(spark, pages)
+    assert stored.count() == before and stored.agg(F.max("run")).first()[0] == 1
     # Results and failures were written as per-part CSV in the published layout.
     back = csv_io.read_partitioned_csv(spark, os.path.join(out, "results"), BUSINESS_FIELDS)
     assert back.count() == first.where("status = 'success'").count()
@@ -133,7 +140,7 @@ def test_stream_equals_batch_across_restarts(spark, sf0001):
 
 
 def test_published_parts_equal_the_merge_in_memory(spark, sf0001):
-    got = runs.publish_parts_job(spark, sf0001)
+    got = crawl_cycle.publish_parts_run(spark, sf0001)
     want = publish_parts(T.published_results(spark, sf0001), runs.new_records(spark, sf0001)).select(got.columns)
     assert got.count() == want.count() > 0
     assert got.exceptAll(want).isEmpty()
