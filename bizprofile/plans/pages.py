@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from bizprofile.operators import crawl_health as CH
 from bizprofile.operators import extract as X
 from bizprofile.operators import fetches as FE
 from bizprofile.functions import html as H
@@ -125,6 +126,20 @@ def extract_embedded_json(spark: SparkSession, tables_dir: str) -> DataFrame:
                                            ).dropDuplicates(["fetch_id"])
 
 
+def _outcomes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return CH.fetch_outcomes(T.page_fetches(spark, tables_dir), T.fetch_responses(spark, tables_dir))
+
+
+def crawl_block_health(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Daily crawl health by cause."""
+    return CH.crawl_block_health(_outcomes(spark, tables_dir))
+
+
+def block_rate_by_pace(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Share of blocked fetches by the request rate of the minute before."""
+    return CH.block_rate_by_pace(_outcomes(spark, tables_dir))
+
+
 def flag_challenge_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Challenge-interstitial markers of every stored fetch."""
     return FE.flag_challenge_pages(T.page_fetches(spark, tables_dir))

@@ -5,12 +5,14 @@ from __future__ import annotations
 import os
 from datetime import datetime, timezone
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from bizprofile.operators import extract as X
+from bizprofile.operators import leads as L
 from bizprofile.operators import page_store
 from bizprofile.operators import profiles as PR
+from bizprofile.operators import reviews as RV
 from bizprofile.operators.fetches import utc_day
 from bizprofile.rules import DEFAULT_RULES
 from bizprofile.session import new_work_dir
@@ -78,13 +80,47 @@ def social_platform_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     return one.select(F.inline(F.array(*rows)))
 
 
+def _review_age() -> Column:
+    """Whole days from the latest review to the fetch that shows it."""
+    at = PR.iso_utc(F.col("latest_review_date"))
+    return F.floor((F.unix_micros("fetched_at") - F.unix_micros(at)) / F.lit(86_400_000_000))
+
+
+def review_freshness_by_category(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per category, the median age of the latest review among current records."""
+    cur = current_records(spark, tables_dir, ["category", "latest_review_date"])
+    return PR.review_freshness(cur.select("category", _review_age().alias("age_days")))
+
+
+def profile_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each business's record over all stored fetches, as versions with their time."""
+    pages = X.extract_fields(X.profile_pages(T.page_fetches(spark, tables_dir)), fields=PR.HISTORY_FIELDS)
+    return PR.profile_history(X.records_by(pages, "fetch_id", ["business_url", "fetched_at", *PR.HISTORY_FIELDS]))
+
+
+def collect_reviews(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every customer review shown on any stored business page, once."""
+    return RV.collect_reviews(T.page_fetches(spark, tables_dir))
+
+
+def enrich_leads(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The lead sheet with the current review record of each lead's business."""
+    cur = current_records(spark, tables_dir, ["business_name", "rating", "review_count"])
+    return L.enrich_leads(T.lead_sheet(spark, tables_dir), cur)
+
+
+def business_master(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One master record per business from page extractions, published results and leads."""
+    cur = current_records(spark, tables_dir, ["business_name", "category", "phone_number", "email", "rating", "review_count"])
+    return L.business_master(cur, T.published_results(spark, tables_dir), T.lead_sheet(spark, tables_dir))
+
+
 def stale_reviews(spark: SparkSession, tables_dir: str, max_age_days: int = 90) -> DataFrame:
     """Businesses whose latest review is more than ``max_age_days`` older than the fetch."""
     cur = current_records(spark, tables_dir, ["latest_review_date"])
     at = PR.iso_utc(F.col("latest_review_date"))
-    age = F.floor((F.unix_micros(F.col("fetched_at")) - F.unix_micros(at)) / F.lit(86_400_000_000))
     return (cur.select("business_url", at.alias("latest_review_at"), "fetched_at",
-                       age.cast("bigint").alias("age_days"))
+                       _review_age().alias("age_days"))
             .where(F.col("latest_review_at").isNotNull() & (F.col("age_days") > max_age_days)))
 
 

@@ -35,6 +35,11 @@ def page_fetches(spark: SparkSession, base_dir: str, with_html: bool = True) ->
     return read_table(spark, base_dir, "page_fetches", cols)
 
 
+def fetch_responses(spark: SparkSession, base_dir: str) -> DataFrame:
+    """What the server answered to each fetch: fetch_id, http_status, body_bytes."""
+    return read_table(spark, base_dir, "fetch_responses")
+
+
 def failure_logs(spark: SparkSession, base_dir: str) -> DataFrame:
     return read_table(spark, base_dir, "failure_logs")
 
