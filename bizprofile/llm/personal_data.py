@@ -8,14 +8,15 @@ confidence spreads in a few rounds; identifiers of any format behind a trusted
 pattern are then reported as ``secret`` too.
 
 Everything is DataFrame expressions. A match's position is the summed length of
-what ``split`` and ``regexp_extract_all`` return in front of it.
+what ``split`` and ``regexp_extract_all`` return in front of it. Texts may be of any
+length: nothing is done once per match over the whole text.
 """
 
 from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from bizprofile.llm.graph import staged
@@ -31,29 +32,37 @@ FORMATS = {
     "phone": r"\+[0-9][\x20().0-9-]+[0-9]",
 }
 KINDS = [*FORMATS, "secret"]
-IDENTIFIER = r"(?<![A-Za-z0-9_-])[A-Za-z0-9_-]{8,}+"
+SHORTEST = 8
+CONTEXT = 40
+# Without a digit it is a word.
+IDENTIFIER = rf"(?<![A-Za-z0-9_-])(?=[A-Za-z_-]*+[0-9])[A-Za-z0-9_-]{{{SHORTEST},}}+"
 LABEL = r"([\p{L}_][\p{L}\p{N}_-]*[\"']?\s{0,3}[=:#]\s{0,3}[\"'(\[]?)$"
 SEED = r"^(?=.*[0-9])(?=.*[A-Fa-f])[0-9A-Fa-f]{32,}$"
+PAGE = 4096
 ROUNDS = 3
 TRUST = 0.7
 SUPPORT = 3
 
 
 def _matches(rows: DataFrame, pattern: str) -> DataFrame:
-    """One row per match in ``text``: row_key, start (in code points), hit and the text just before it."""
-    places = F.expr("""if(size(hits) = 0, null, aggregate(
-        sequence(0, size(hits) - 1),
-        named_struct('at', 0, 'tail', '', 'places', cast(array() as array<struct<start:int,before:string>>)),
-        (acc, i) -> named_struct('at', acc.at + length(gaps[i]) + length(hits[i]),
-                                 'tail', right(concat(acc.tail, gaps[i], hits[i]), 40),
-                                 'places', concat(acc.places, array(named_struct(
-                                     'start', acc.at + length(gaps[i]), 'before', right(concat(acc.tail, gaps[i]), 40))))),
-        acc -> acc.places))""")
-    return (rows.select("row_key", F.split("text", pattern, -1).alias("gaps"),
-                        F.regexp_extract_all("text", F.lit(pattern), F.lit(0)).alias("hits"))
-            .select("row_key", places.alias("place"), F.col("hits").alias("hit"))
-            .select("row_key", F.inline(F.arrays_zip("place", "hit")))
-            .select("row_key", "place.start", "hit", "place.before"))
+    """One row per match in ``text``: row_key, start (in code points), hit and up to 40 characters before it.
+
+    The stretches before the matches become rows of their own, and a running sum
+    gives the positions, so the work grows with the text's length alone.
+    """
+    found = rows.select(
+        "row_key", F.monotonically_increasing_id().alias("text_no"),
+        F.transform(F.split("text", pattern, -1), lambda g: F.struct(F.length(g).alias("length"), F.right(g, F.lit(CONTEXT)).alias("end"))).alias("gap"),
+        F.regexp_extract_all("text", F.lit(pattern), F.lit(0)).alias("hit"))
+    steps = (found.select("row_key", "text_no", F.posexplode(F.arrays_zip("gap", "hit")).alias("no", "m"))
+             .select("row_key", "text_no", "no", "m.hit", F.col("m.gap.length").alias("gap"), F.col("m.gap.end").alias("gap_end"))
+             .where("hit is not null"))
+    order = Window.partitionBy("text_no").orderBy("no")
+    ends = F.sum(F.col("gap") + F.length("hit")).over(order.rowsBetween(Window.unboundedPreceding, 0))
+    # What stands before a match ends with the last few matches, each of which has a length.
+    tail = F.concat("gap_end", F.right("hit", F.lit(CONTEXT)))
+    before = F.concat(*[F.coalesce(F.lag(tail, k).over(order), F.lit("")) for k in range(CONTEXT // SHORTEST, 0, -1)], "gap_end")
+    return steps.select("row_key", (ends - F.length("hit")).cast("int").alias("start"), "hit", F.right(before, F.lit(CONTEXT)).alias("before"))
 
 
 def _digits(hit: Column) -> Column:
@@ -79,7 +88,7 @@ def _valid(kind: Column, hit: Column) -> Column:
 
 
 def _spans_of(rows: DataFrame, kind: str, pattern: str, needs: str) -> DataFrame:
-    return (_matches(rows.where(F.col("text").rlike(needs)), pattern).where("start is not null")
+    return (_matches(rows.where(F.col("text").rlike(needs)), pattern)
             .select("row_key", F.lit(kind).alias("kind"), "start", (F.col("start") + F.length("hit")).alias("end"),
                     "hit", "before"))
 
@@ -130,6 +139,22 @@ def span_lists(docs: DataFrame) -> DataFrame:
             .agg(F.array_sort(F.collect_list(F.struct("start", number.alias("kind"), "end"))).alias("found")))
 
 
+def united_spans(docs: DataFrame) -> DataFrame:
+    """Per row_key with any personal data: its stretches as sorted structs (start, kind number, end).
+
+    Overlapping spans are one stretch under the first one's kind.
+    """
+    number = F.array_position(F.array(*[F.lit(k) for k in KINDS]), F.col("kind")).cast("int") - 1
+    spans = find_spans(docs).select("row_key", F.struct("start", number.alias("kind"), "end").alias("s"))
+    order = Window.partitionBy("row_key").orderBy("s")
+    reached = F.max("s.end").over(order.rowsBetween(Window.unboundedPreceding, -1))
+    opened = spans.withColumn("opens", F.coalesce(F.col("s.start") >= reached, F.lit(True)).cast("int"))
+    stretches = opened.withColumn("no", F.sum("opens").over(order.rowsBetween(Window.unboundedPreceding, 0))).groupBy("row_key", "no").agg(
+        F.min("s").alias("first"), F.max("s.end").alias("end"))
+    return stretches.groupBy("row_key").agg(
+        F.array_sort(F.collect_list(F.struct("first.start", "first.kind", "end"))).alias("found"))
+
+
 def redact(docs: DataFrame) -> DataFrame:
     """``docs`` with each stretch of personal data replaced by its kind, as ``<EMAIL>``.
 
@@ -139,15 +164,17 @@ def redact(docs: DataFrame) -> DataFrame:
     suspect = F.coalesce(F.col("text").rlike("[0-9@]"), F.lit(False))
     rows = docs.where(suspect).select(F.struct("*").alias("row"), F.xxhash64("doc_id", "text").alias("row_key"))
     labels = ", ".join(f"'<{k.upper()}>'" for k in KINDS)
-    merged = F.expr("""aggregate(found, cast(array() as array<struct<start:int,kind:int,end:int>>), (acc, s) ->
-        if(size(acc) > 0 and s.start < acc[size(acc) - 1].end,
-           concat(slice(acc, 1, size(acc) - 1), array(named_struct('start', acc[size(acc) - 1].start,
-               'kind', acc[size(acc) - 1].kind, 'end', greatest(acc[size(acc) - 1].end, s.end)))),
-           concat(acc, array(s))))""")
-    pieces = F.expr(f"""concat(array_join(transform(merged, (s, i) -> concat(
-        substring(row.text, if(i = 0, 0, merged[i - 1].end) + 1, s.start - if(i = 0, 0, merged[i - 1].end)),
-        array({labels})[s.kind])), ''), substring(row.text, merged[size(merged) - 1].end + 1))""")
-    rows = (rows.join(span_lists(docs), "row_key", "left").select("row", merged.alias("merged"))
+
+    def between(start: str, end: str) -> str:
+        """SQL for a stretch of the text, read from the few pages that hold it."""
+        return (f"substring(array_join(slice(pages, cast(({start}) div {PAGE} as int) + 1, cast(({end}) div {PAGE} - ({start}) div {PAGE} as int) + 1), ''), "
+                f"({start}) % {PAGE} + 1, ({end}) - ({start}))")
+
+    before = "if(i = 0, 0, found[i - 1].end)"
+    pieces = F.expr(f"""concat(array_join(transform(found, (s, i) -> concat({between(before, 's.start')}, array({labels})[s.kind])), ''),
+        {between('found[size(found) - 1].end', 'length(row.text)')})""")
+    rows = (rows.join(united_spans(docs), "row_key", "left")
+            .select("row", "found", F.when(F.col("found").isNotNull(), F.regexp_extract_all("row.text", F.lit(f"(?s).{{1,{PAGE}}}"), F.lit(0))).alias("pages"))
             .select("row", F.coalesce(pieces, "row.text").alias("clean")))
     changed = {"text": F.col("clean")}
     if "n_chars" in docs.columns:

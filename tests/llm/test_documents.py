@@ -6,6 +6,7 @@ import hashlib
 import os
 import random
 import re
+import time
 import zlib
 
 import numpy as np
@@ -130,6 +131,20 @@ def test_labels_of_any_length_and_quoted_ones_are_learned(spark, label):
     assert clean[6] == f'login {label}<SECRET>"' and clean[7] == 'building: "1234-5678"'
 
 
+def test_long_texts_with_many_spans(spark, scratch):
+    # Made-up text of ten million characters: words, numbers and addresses in turn.
+    part = "observation é 12345678 ab12cd34ef lea@chez.example "
+    times = 200_000
+    path = os.path.join(scratch, "long")
+    spark.createDataFrame([(1, part * times, 0)], "doc_id long, text string, n_chars int").write.parquet(path)
+    docs = spark.read.parquet(path)
+    started = time.monotonic()
+    clean = personal_data.redact(docs).select("n_chars", F.sha2("text", 256).alias("sha")).first()
+    want = part.replace("lea@chez.example", "<EMAIL>") * times
+    assert clean.n_chars == len(want) and clean.sha == hashlib.sha256(want.encode()).hexdigest()
+    assert time.monotonic() - started < 120
+
+
 def test_leaks_survive_substitutions(spark):
     rng = random.Random(4)
     words = [f"w{rng.randrange(5000)}" for _ in range(400)]
