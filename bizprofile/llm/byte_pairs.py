@@ -23,11 +23,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer, pre_tokenizers
 
-from bizprofile.llm.tokens import tokenizer_file
+from bizprofile.llm.tokens import split_words, tokenizer_file
 from bizprofile.llm.wordhash import in_parts
 from bizprofile.sources.tables import read_table
 
-CACHED_WORDS = 150_000
+CACHED_WORDS = 80_000
 LONGEST_CACHED = 64  # characters
 SLICE = 1 << 14  # characters split into pieces at once
 NEVER = 1 << 30
@@ -195,9 +195,7 @@ class PairEncoder(dict):
         if len(self) > CACHED_WORDS:  # words of the last generation stay if they are used again
             self.older = dict(self)
             self.clear()
-        if any(c in text for c in "\x1c\x1d\x1e\x1f"):  # white space to Python alone
-            return b"".join(map(self.__getitem__, re.findall(r"(?:\S|[\x1c-\x1f])+", text)))
-        return b"".join(map(self.__getitem__, text.split()))
+        return b"".join(map(self.__getitem__, split_words(text)))
 
 
 class TextDecoder:

@@ -8,7 +8,7 @@ from array import array
 
 from tokenizers import Tokenizer, pre_tokenizers
 
-CACHED_WORDS = 250_000
+CACHED_WORDS = 80_000  # more cost memory and save no time
 _PLAIN = re.compile(r"([A-Za-zÀ-ÖØ-öø-ÿ]+)([!-/:-@\[-`{-~]*)")
 
 
@@ -18,6 +18,13 @@ def tokenizer_file(name: str, folder: str | None = None) -> str:
         return f.read()
 
 
+def split_words(text: str) -> list[str]:
+    """The stretches between white space as tokenizers see it: they count U+001C to U+001F as signs."""
+    if any(c in text for c in "\x1c\x1d\x1e\x1f"):
+        return re.findall(r"(?:\S|[\x1c-\x1f])+", text)
+    return text.split()
+
+
 class WordTokenizer(dict):
     """Token ids of texts as little-endian integers, with a bounded cache of words.
 
@@ -69,7 +76,7 @@ class WordTokenizer(dict):
                 text = text.lower()  # has no special cases within this range
             except UnicodeEncodeError:
                 pass
-        return b"".join(map(self.__getitem__, text.split()))
+        return b"".join(map(self.__getitem__, split_words(text)))
 
 
 def _byte_letters() -> dict[int, str]:

@@ -15,7 +15,7 @@ from functools import lru_cache
 import numpy as np
 import pyarrow as pa
 
-SLICE_BYTES = 1 << 20
+SLICE_BYTES = 1 << 18
 _BASE = np.uint64(0x9E3779B97F4A7C15)
 _FOLD = np.uint64(0xD6E8FEB86659FD93)
 
@@ -56,6 +56,7 @@ def in_parts(batches: Iterator[pa.RecordBatch], rows: int = 1000) -> Iterator[pa
     for batch in batches:
         for first in range(0, batch.num_rows, rows):
             yield batch.slice(first, rows)
+    pa.default_memory_pool().release_unused()  # the worker lives on
 
 
 def text_slices(column: pa.Array, limit: int = SLICE_BYTES) -> Iterator[tuple[int, int, np.ndarray, np.ndarray]]:
@@ -95,7 +96,7 @@ def hash_words(data: np.ndarray, offsets: np.ndarray, signs_apart: bool = False)
     turns[offsets[:-1]] = True
     turns = np.flatnonzero(turns)
     starts, ends = turns[kind[turns + 1] > 0], turns[kind[turns] > 0]
-    up, down = _powers(1 << max(20, int(size).bit_length()))
+    up, down = _powers(1 << max(SLICE_BYTES.bit_length(), int(size).bit_length()))
     sums = np.zeros(size + 1, dtype=np.uint64)
     np.cumsum(values[data] * up[:size], out=sums[1:])
     hashes = mix((sums[ends] - sums[starts]) * down[starts])

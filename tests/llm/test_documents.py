@@ -194,7 +194,7 @@ def test_similar_paragraphs_meet_among_many_unlike_ones(spark):
 
 
 def test_packing_is_an_exact_round_trip(spark):
-    texts = [*made_up_texts(6, 120), "<|endoftext|> Été, 'tis 3.14!!"]
+    texts = [*made_up_texts(6, 120), "<|endoftext|> Été, 'tis 3.14!!", "a\x1cb \x1f c\x1d\x85d"]
     definition = tokenizer_file("word_bpe_49k.json")
     tokenizer = Tokenizer.from_str(definition)
     pieces = packing.pack_documents(frame(spark, texts), definition, window=256).toPandas()
