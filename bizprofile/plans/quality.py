@@ -93,9 +93,18 @@ def zero_sentinels(spark: SparkSession, tables_dir: str) -> DataFrame:
     return Q.zero_sentinels(Q.column_profile(_leads(spark, tables_dir)), exclude=(KEY,))
 
 
-def standardize_dates(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Date parseability of each text column (fully parseable ones are rewritten)."""
-    return Q.date_columns(Q.column_profile(_leads(spark, tables_dir)))
+def standardize_dates(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Date parseability of each text column.
+
+    The lead sheet is written to ``<out>/cleaned``, with every fully parseable column
+    as UTC ISO-8601.
+    """
+    df = _leads(spark, tables_dir)
+    dates = stable(Q.date_columns(Q.column_profile(df)))
+    columns = [r.column_name for r in dates.where("rewritten").collect()]
+    out = out_dir or new_work_dir(spark, "standardize_dates")
+    Q.standardize_dates(df, columns).write.mode("overwrite").parquet(os.path.join(out, "cleaned"))
+    return dates
 
 
 def missing_by_source_file(spark: SparkSession, tables_dir: str) -> DataFrame:

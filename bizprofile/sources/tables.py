@@ -16,6 +16,11 @@ def table_path(base_dir: str, name: str) -> str:
     return os.path.join(base_dir, f"{name}.parquet")
 
 
+def stream_path(base_dir: str, name: str) -> str:
+    """A table's files as the path of a stream, which takes a single file only by a pattern."""
+    return table_path(base_dir, name) + "*"
+
+
 def read_table(spark: SparkSession, base_dir: str, name: str,
                columns: list[str] | None = None) -> DataFrame:
     df = spark.read.parquet(table_path(base_dir, name))

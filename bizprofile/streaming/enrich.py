@@ -1,7 +1,7 @@
 """Incremental enrichment of name rows arriving as files.
 
-The names directory is read as a file stream in bounded micro-batches
-(``maxFilesPerTrigger``) with ``trigger(availableNow=True)``; the checkpoint
+The names table's own files are read as a stream in micro-batches bounded by bytes
+(``maxBytesPerTrigger``) with ``trigger(availableNow=True)``; the checkpoint
 records which files were consumed, so a restarted job resumes without repeats
 or gaps, and files added later are processed by a later run.
 
@@ -23,36 +23,36 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType
 
 from bizprofile.operators import enrich as E
+from bizprofile.operators import page_store
 from bizprofile.operators.names import part_number
 from bizprofile.operators.ordinals import dense_ordinal
 from bizprofile.operators.publish import success_records
-from bizprofile.plans.runs import failure_rows
+from bizprofile.plans.runs import CARRY, failure_rows, stage
 from bizprofile.rules import DEFAULT_RULES, SiteRules
 from bizprofile.schemas import BUSINESS_FIELDS, FAILURE_FIELDS
+from bizprofile.session import new_work_dir
 from bizprofile.sources import csv_io
+from bizprofile.sources import tables as T
 
 RAW_NAMES = StructType([
     StructField("name_row_id", LongType()), StructField("file_name", StringType()),
     StructField("line_no", LongType()), StructField("company_name", StringType()),
 ])
-CARRY = [f for f in BUSINESS_FIELDS if f not in ("business_url", "source_url")]
-
-
-def _resolved(fetches: DataFrame, out_dir: str, rules: SiteRules) -> tuple[DataFrame, DataFrame]:
-    spark = fetches.sparkSession
-    s_path = os.path.join(out_dir, "resolved_search")
-    p_path = os.path.join(out_dir, "resolved_pages")
-    E.resolved_search(fetches, rules).write.mode("overwrite").parquet(s_path)
-    E.resolved_profiles(fetches, CARRY, rules).write.mode("overwrite").parquet(p_path)
-    return spark.read.parquet(s_path), spark.read.parquet(p_path)
+# Names are short: this many bytes hold millions of them. A larger file is a batch of its own.
+BATCH_BYTES = 64 << 20
 
 
 def run_enrich_stream(spark: SparkSession, names_dir: str, fetches: DataFrame, out_dir: str,
-                      checkpoint_dir: str, max_files_per_trigger: int = 1,
+                      checkpoint_dir: str, batch_bytes: int = BATCH_BYTES,
                       rules: SiteRules = DEFAULT_RULES) -> DataFrame:
     """Consumes every unseen names file, writes outcomes, results and failures per
-    micro-batch, and returns the accumulated outcomes (one row per name row)."""
-    search, pages = _resolved(fetches, out_dir, rules)
+    micro-batch, and returns the accumulated outcomes (one row per name row).
+
+    Pages are parsed once: a later run with the same ``out_dir`` adds only new fetches.
+    """
+    facts = page_store.add_pages(fetches, os.path.join(out_dir, "pages"), rules)
+    search, pages = (stage(df, os.path.join(out_dir, name))
+                     for df, name in zip(page_store.resolved(facts, CARRY, rules), ("resolved_search", "resolved_pages")))
     outcomes_path = os.path.join(out_dir, "outcomes")
 
     def process(batch: DataFrame, batch_id: int) -> None:
@@ -73,7 +73,7 @@ def run_enrich_stream(spark: SparkSession, names_dir: str, fetches: DataFrame, o
                                      ["log_file", "batch_id"], FAILURE_FIELDS, "overwrite")
 
     query = (spark.readStream.schema(RAW_NAMES)
-             .option("maxFilesPerTrigger", max_files_per_trigger)
+             .option("maxBytesPerTrigger", batch_bytes)
              .parquet(names_dir)
              .writeStream.foreachBatch(process)
              .option("checkpointLocation", checkpoint_dir)
@@ -89,3 +89,10 @@ def accumulated_outcomes(spark: SparkSession, outcomes_path: str) -> DataFrame:
     keyed = dense_ordinal(acc, "file_name", "line_no", "row_idx")
     return keyed.select("file_name", "part_num", "row_idx", "company_name", "status",
                         "error_type", "business_url")
+
+
+def enrich_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The incremental enrichment over the stored names, read as a stream."""
+    work = new_work_dir(spark, "enrich_stream")
+    return run_enrich_stream(spark, T.stream_path(tables_dir, "company_names"), T.page_fetches(spark, tables_dir),
+                             os.path.join(work, "out"), os.path.join(work, "checkpoint"))

@@ -17,15 +17,19 @@ from pyspark.sql import functions as F
 from bizprofile.operators.extract import page_flags
 from bizprofile.rules import DEFAULT_RULES, SiteRules
 from bizprofile.schemas import FETCHES
+from bizprofile.session import new_work_dir
+from bizprofile.sources.tables import stream_path
+
+BATCH_BYTES = 8 << 30
 
 
 def run_fetch_health_stream(spark: SparkSession, fetches_dir: str, out_dir: str,
-                            checkpoint_dir: str, max_files_per_trigger: int = 1,
+                            checkpoint_dir: str, batch_bytes: int = BATCH_BYTES,
                             rules: SiteRules = DEFAULT_RULES) -> DataFrame:
     """Consumes every unseen fetch file and returns the hourly health table."""
     table = os.path.join(out_dir, "hourly")
     stream = (spark.readStream.schema(FETCHES)
-              .option("maxFilesPerTrigger", max_files_per_trigger).parquet(fetches_dir))
+              .option("maxBytesPerTrigger", batch_bytes).parquet(fetches_dir))
     small = page_flags(stream, rules).select("fetch_id", "fetched_at", "error", "title_blocked")
     hourly = (small.dropDuplicates(["fetch_id"])
               .groupBy(F.window("fetched_at", "1 hour").alias("w"))
@@ -42,3 +46,9 @@ def run_fetch_health_stream(spark: SparkSession, fetches_dir: str, out_dir: str,
              .trigger(availableNow=True).start())
     query.awaitTermination()
     return spark.read.parquet(table)
+
+
+def fetch_stream_health(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The crawl monitor over the stored fetches, read as a stream."""
+    work = new_work_dir(spark, "fetch_stream_health")
+    return run_fetch_health_stream(spark, stream_path(tables_dir, "page_fetches"), os.path.join(work, "out"), os.path.join(work, "checkpoint"))

@@ -3,12 +3,14 @@
 from __future__ import annotations
 
 import math
+import os
 import random
 
 import numpy as np
 import pytest
 
 from bizprofile.operators import quality as Q
+from bizprofile.plans import quality as jobs
 
 
 def _values(seed: int, n: int) -> list:
@@ -100,3 +102,15 @@ def test_clean_phone_keeps_leading_zeros_and_nulls_text(spark):
     df = spark.createDataFrame(rows, "phone string")
     got = [r[0] for r in df.select(Q.clean_phone(df["phone"])).collect()]
     assert got == ["0123456789", "+33612345678", "5551234567", None, None, None, None]
+
+
+def test_fully_parseable_dates_are_rewritten(spark, scratch):
+    # A lead sheet made up for this test: one column of dates, one with a bad value, one of years.
+    dates = ["2026-01-02", "2026-01-02 03:04:05", "2026-01-02T03:04:05.6+02:00", None, ""]
+    rows = [(i, d, d or "soon", "2026") for i, d in enumerate(dates)]
+    spark.createDataFrame(rows, "lead_id long, at string, mixed string, year string").write.parquet(os.path.join(scratch, "lead_sheet.parquet"))
+    got = {r.column_name: tuple(r)[1:] for r in jobs.standardize_dates(spark, scratch, scratch).collect()}
+    assert got == {"at": (3, 3, 1.0, True), "mixed": (5, 3, 0.6, False)}
+    cleaned = {r.lead_id: (r.at, r.mixed, r.year) for r in spark.read.parquet(os.path.join(scratch, "cleaned")).collect()}
+    assert [cleaned[i][0] or None for i in range(5)] == ["2026-01-02T00:00:00.000Z", "2026-01-02T03:04:05.000Z", "2026-01-02T01:04:05.600Z", None, None]
+    assert all(cleaned[i][1:] == (dates[i] or "soon", "2026") for i in range(5))

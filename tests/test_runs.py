@@ -132,7 +132,9 @@ def test_stream_equals_batch_across_restarts(spark, sf0001):
     run_enrich_stream(spark, landing, fetches, out, ckpt)
     # Rows added later are processed by a later run, in other batch sizes.
     later.repartitionByRange(2, "file_name", "line_no").write.parquet(landing, mode="append")
-    result = run_enrich_stream(spark, landing, fetches, out, ckpt, max_files_per_trigger=2)
+    result = run_enrich_stream(spark, landing, fetches, out, ckpt, batch_bytes=1)
+    batches = [d for d in os.listdir(os.path.join(out, "outcomes")) if d.startswith("batch_id=")]
+    assert len(batches) == 3  # one for the first files, then one for each later file
     names = N.scan_company_names(raw)
     batch = E.enrich_companies(names, fetches)
     assert result.count() == raw.count()
