@@ -23,6 +23,8 @@ from bizprofile.sources.tables import read_table
 # Word offsets that each mask looks at.
 MASKS = [(0, 1, 2, 5, 6), (0, 1, 4, 6, 7), (0, 2, 3, 4, 7)]
 SPAN = 8
+SHORTEST = 5  # a shorter item says nothing
+SHORT = 15  # an item below this length is judged as a whole
 MIN_OVERLAP = 13
 BLOCK_WORDS = 200_000
 
@@ -41,6 +43,24 @@ def _windows(rows: DataFrame) -> DataFrame:
     return at.select("*", F.explode(F.array(*hashes)).alias("hash"))
 
 
+def _equal_words(start: Column, words: Column, item: Column) -> Column:
+    """How many words of an item agree with the words from ``start`` on."""
+    laid = F.transform(item, lambda w, i: F.when(start + i >= 0, F.get(words, start + i).eqNullSafe(w)).otherwise(False))
+    return F.size(F.filter(laid, lambda same: same))
+
+
+def _whole_items(rows: DataFrame, items: DataFrame) -> list[DataFrame]:
+    """Items too short for a mask that documents hold word for word, for each length."""
+    short = items.where(F.size("item") < SPAN)
+    found = []
+    for (n,) in short.select(F.size("item")).distinct().collect():
+        starts = F.when(F.size("words") >= n, F.sequence(F.lit(0), F.size("words") - n))
+        windows = rows.select("doc_id", "row_key", F.explode(F.transform(starts, lambda at: F.slice("words", at + 1, n))).alias("item"))
+        found.append(windows.join(broadcast_if_small(short.where(F.size("item") == n).select("item_id", "item")), "item").select(
+            "doc_id", "row_key", "item_id", F.lit(n).alias("item_words"), F.lit(n).alias("overlap")))
+    return found
+
+
 def _best_stretch(start: Column, words: Column, item: Column) -> Column:
     """Score of the best stretch of an item laid over the words from ``start`` on."""
     skipped = F.greatest(-start, F.lit(0))
@@ -61,14 +81,16 @@ def find_leaks(docs: DataFrame, items: DataFrame) -> DataFrame:
     ignored. Returns doc_id, item_id, overlap (score of the best common stretch,
     at most the item's words), item_words and row_key (a hash of doc_id and text).
     A pair counts from an overlap of 13, or of four fifths of a shorter item.
-    Items under eight words are too short to tell a leak from chance and never
-    match; null and empty texts don't either. Repeated rows give one pair.
+    Of an item under 15 words, four fifths must agree in their places; one under
+    eight must be there word for word. Items under five words are too short to tell
+    a leak from chance and never match; null and empty texts don't either. Repeated
+    rows give one pair.
 
     Benchmark windows are joined as broadcast tables of bounded size: a larger
     benchmark is worked through in blocks, each against all documents.
     """
     items = stable(items.select("item_id", plain_words("text").alias("item"))
-                   .where(F.size("item") >= SPAN).distinct()
+                   .where(F.size("item") >= SHORTEST).distinct()
                    .withColumn("item_key", F.xxhash64("item_id", "item")))
     total = items.agg(F.sum(F.size("item"))).first()[0] or 0
     blocks = max(1, math.ceil(total / BLOCK_WORDS))
@@ -82,9 +104,10 @@ def find_leaks(docs: DataFrame, items: DataFrame) -> DataFrame:
         hits = windows.join(F.broadcast(seeds), "hash").select("doc_id", "row_key", "words", "at", F.inline("hits"))
         return hits.join(F.broadcast(part), "item_key").select(
             "doc_id", "row_key", "item_id", F.size("item").alias("item_words"),
-            _best_stretch(F.col("at") - F.col("item_at"), F.col("words"), F.col("item")).alias("overlap"))
+            F.when(F.size("item") < SHORT, _equal_words(F.col("at") - F.col("item_at"), F.col("words"), F.col("item")))
+            .otherwise(_best_stretch(F.col("at") - F.col("item_at"), F.col("words"), F.col("item"))).alias("overlap"))
 
-    found = reduce(DataFrame.unionByName, [in_block(k) for k in range(blocks)])
+    found = reduce(DataFrame.unionByName, [in_block(k) for k in range(blocks)] + _whole_items(rows, items))
     return (found.where(F.col("overlap") >= F.least(F.lit(MIN_OVERLAP), F.col("item_words") * 0.8))
             .groupBy("doc_id", "item_id", "item_words", "row_key").agg(F.max("overlap").alias("overlap"))
             .select("doc_id", "item_id", "overlap", "item_words", "row_key"))

@@ -158,6 +158,17 @@ def test_leaks_survive_substitutions(spark):
     assert kept.columns == docs.columns and {r.doc_id for r in kept.collect()} == {2, 3, 4, 5}
 
 
+def test_short_items_are_found(spark):
+    # Made-up benchmark questions of four to thirteen words.
+    items = ["what is it called", "how many moons has the planet", "name the longest river of that old kingdom today please",
+             "which of these four metals melts first when all are heated slowly"]
+    wrong = items[3].replace("metals", "stones")
+    texts = [f"intro {items[1]}? outro", items[0], f"a b {items[2].replace('old', 'new')}", f"{wrong} and so on", "how many moons has a planet", None, ""]
+    benchmark = spark.createDataFrame([(i, t) for i, t in enumerate(items)], "item_id long, text string")
+    got = {(r.doc_id, r.item_id, r.overlap, r.item_words) for r in leaks.find_leaks(frame(spark, texts), benchmark).collect()}
+    assert got == {(0, 1, 6, 6), (2, 2, 9, 10), (3, 3, 11, 12)}
+
+
 def test_shared_passages_are_found_anywhere(spark):
     rng = random.Random(5)
     text = lambda n: " ".join(f"v{rng.randrange(10**6)}" for _ in range(n))
