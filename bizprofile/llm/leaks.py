@@ -43,10 +43,10 @@ def _windows(rows: DataFrame) -> DataFrame:
     return at.select("*", F.explode(F.array(*hashes)).alias("hash"))
 
 
-def _equal_words(start: Column, words: Column, item: Column) -> Column:
-    """How many words of an item agree with the words from ``start`` on."""
-    laid = F.transform(item, lambda w, i: F.when(start + i >= 0, F.get(words, start + i).eqNullSafe(w)).otherwise(False))
-    return F.size(F.filter(laid, lambda same: same))
+def _equal_words(laid: Column, skipped: Column, item: Column) -> Column:
+    """How many words of an item, without its first ``skipped``, agree with the words it is laid over."""
+    same = F.transform(item, lambda w, i: F.when(i >= skipped, F.get(laid, i - skipped).eqNullSafe(w)).otherwise(False))
+    return F.size(F.filter(same, lambda agrees: agrees))
 
 
 def _whole_items(rows: DataFrame, items: DataFrame) -> list[DataFrame]:
@@ -55,18 +55,16 @@ def _whole_items(rows: DataFrame, items: DataFrame) -> list[DataFrame]:
     found = []
     for (n,) in short.select(F.size("item")).distinct().collect():
         starts = F.when(F.size("words") >= n, F.sequence(F.lit(0), F.size("words") - n))
-        windows = rows.select("doc_id", "row_key", F.explode(F.transform(starts, lambda at: F.slice("words", at + 1, n))).alias("item"))
+        windows = (rows.select("*", F.explode(starts).alias("at"))
+                   .select("doc_id", "row_key", F.slice("words", F.col("at") + 1, n).alias("item")))
         found.append(windows.join(broadcast_if_small(short.where(F.size("item") == n).select("item_id", "item")), "item").select(
             "doc_id", "row_key", "item_id", F.lit(n).alias("item_words"), F.lit(n).alias("overlap")))
     return found
 
 
-def _best_stretch(start: Column, words: Column, item: Column) -> Column:
-    """Score of the best stretch of an item laid over the words from ``start`` on."""
-    skipped = F.greatest(-start, F.lit(0))
-    length = F.greatest(F.least(F.size(item) - skipped, F.size(words) - start - skipped), F.lit(0))
-    same = F.zip_with(F.slice(words, start + skipped + 1, length), F.slice(item, skipped + 1, length),
-                      lambda x, y: F.when(x == y, 1).otherwise(-2))
+def _best_stretch(laid: Column, skipped: Column, item: Column) -> Column:
+    """Score of the best stretch of an item, without its first ``skipped`` words, over the words it is laid over."""
+    same = F.zip_with(laid, F.slice(item, skipped + 1, F.size(laid)), lambda x, y: F.when(x == y, 1).otherwise(-2))
     score = F.aggregate(
         same, F.struct(F.lit(0).alias("now"), F.lit(0).alias("best")),
         lambda acc, x: F.struct(F.greatest(acc.now + x, F.lit(0)).alias("now"),
@@ -87,7 +85,9 @@ def find_leaks(docs: DataFrame, items: DataFrame) -> DataFrame:
     rows give one pair.
 
     Benchmark windows are joined as broadcast tables of bounded size: a larger
-    benchmark is worked through in blocks, each against all documents.
+    benchmark is worked through in blocks, each against all documents. Each hit carries
+    only the words that its item is laid over: memory does not grow with hits times the
+    length of a document.
     """
     items = stable(items.select("item_id", plain_words("text").alias("item"))
                    .where(F.size("item") >= SHORTEST).distinct()
@@ -100,12 +100,16 @@ def find_leaks(docs: DataFrame, items: DataFrame) -> DataFrame:
     def in_block(k: int) -> DataFrame:
         part = items.where(F.pmod("item_key", F.lit(blocks)) == k)
         seeds = (_windows(part.select("item_key", F.col("item").alias("words"))).groupBy("hash")
-                 .agg(F.collect_set(F.struct("item_key", F.col("at").alias("item_at"))).alias("hits")))
+                 .agg(F.collect_set(F.struct("item_key", F.col("at").alias("item_at"), F.size("words").alias("item_words"))).alias("hits")))
         hits = windows.join(F.broadcast(seeds), "hash").select("doc_id", "row_key", "words", "at", F.inline("hits"))
-        return hits.join(F.broadcast(part), "item_key").select(
+        start = F.col("at") - F.col("item_at")
+        skipped = F.greatest(-start, F.lit(0))
+        laid = hits.select("doc_id", "row_key", "item_key", skipped.alias("skipped"),
+                           F.slice("words", start + skipped + 1, F.col("item_words") - skipped).alias("laid"))
+        return laid.join(F.broadcast(part), "item_key").select(
             "doc_id", "row_key", "item_id", F.size("item").alias("item_words"),
-            F.when(F.size("item") < SHORT, _equal_words(F.col("at") - F.col("item_at"), F.col("words"), F.col("item")))
-            .otherwise(_best_stretch(F.col("at") - F.col("item_at"), F.col("words"), F.col("item"))).alias("overlap"))
+            F.when(F.size("item") < SHORT, _equal_words(F.col("laid"), F.col("skipped"), F.col("item")))
+            .otherwise(_best_stretch(F.col("laid"), F.col("skipped"), F.col("item"))).alias("overlap"))
 
     found = reduce(DataFrame.unionByName, [in_block(k) for k in range(blocks)] + _whole_items(rows, items))
     return (found.where(F.col("overlap") >= F.least(F.lit(MIN_OVERLAP), F.col("item_words") * 0.8))

@@ -158,6 +158,14 @@ def test_leaks_survive_substitutions(spark):
     assert kept.columns == docs.columns and {r.doc_id for r in kept.collect()} == {2, 3, 4, 5}
 
 
+def test_a_long_document_full_of_a_passage_fits_in_memory(spark):
+    # Each of its 30,000 hits once carried all of its words.
+    passage = " ".join(f"w{k}" for k in range(30))
+    text = " ".join(f"{passage} x{k}" for k in range(450)) + " y" * 200_000
+    items = spark.createDataFrame([(7, passage)], "item_id long, text string")
+    assert [tuple(r)[:4] for r in leaks.find_leaks(frame(spark, [text, "z"]), items).collect()] == [(0, 7, 30, 30)]
+
+
 def test_short_items_are_found(spark):
     # Made-up benchmark questions of four to thirteen words.
     items = ["what is it called", "how many moons has the planet", "name the longest river of that old kingdom today please",
