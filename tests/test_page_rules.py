@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import pytest
 
+from bizprofile.functions import element_facts
 from bizprofile.operators import extract as X
 from tests import page_oracle
 
@@ -47,3 +48,15 @@ def test_fields_of_a_page(extracted, page):
     assert {field: extracted[page][field] for field in want} == want
     model = page_oracle.profile_fields(html)
     assert {field: model[field] for field in want} == want
+
+
+@pytest.mark.parametrize("page, plain", [
+    ('<!DOCTYPE html><title>A</title><h1 class="t"><span>B &amp; C</span></h1><br/><!-- no --><a href="x?a=1&amp;b">d</a>', True),
+    ('<div class="contact"><a href="x?a=1&copy=2">d</a><img src="i"></div><script></script>', True),
+    ("<h1>A<b title='>'>B</b></h1>", False), ("<title><h1>A</h1></title>", False), ("<h1>a < b</h1>", False), ("<noscript><h1>A</h1></noscript>", False)])
+def test_plain_pages_are_read_as_the_parser_reads_them(page, plain):
+    quick, whole = element_facts._FactParser(), element_facts._FactParser()
+    assert quick.read_plain(page) == plain
+    whole.feed(page)
+    whole.close()
+    assert element_facts.page_element_facts(page) == whole.facts()
