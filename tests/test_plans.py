@@ -8,7 +8,9 @@ import io
 import re
 
 import pytest
+from pyspark.sql import functions as F
 
+from bizprofile.functions import html as H
 from bizprofile.plans import lookup, pages, profiles
 
 
@@ -46,3 +48,8 @@ def test_extraction_is_one_python_pass(spark, sf001):
 def test_search_side_needs_no_python(spark, sf001):
     heads = [head for head, _ in _formatted(pages.first_search_hit(spark, sf001))]
     assert not any("EvalPython" in h for h in heads)
+
+
+def test_each_link_is_taken_apart_once(spark):
+    links = _formatted(spark.createDataFrame([("<a href=x>y</a>",)], "html string").select(H.anchors(F.col("html")).alias("links")))
+    assert sum(body.count("(?is)^<a") for _, body in links) == 1
