@@ -60,3 +60,18 @@ def test_plain_pages_are_read_as_the_parser_reads_them(page, plain):
     whole.feed(page)
     whole.close()
     assert element_facts.page_element_facts(page) == whole.facts()
+
+
+def test_reviews_after_the_first_are_not_read():
+    """The plain reader stops where nothing can change a fact, so odd signs in later reviews don't matter to it."""
+    page = ('<h1>A</h1><p data-rating-typography="1">4</p><p data-reviews-count-typography="1">9</p><div class="contact"></div>'
+            '<address>B</address><p class="aiSummary">C</p><p class="aboutCompany">D</p><article><p>E</p></article>')
+    later = "<article><p>1 < 2</p></article>"
+    assert element_facts._FactParser().read_plain(page + later)
+    for rest in (later, '<p class="contact">1 < 2</p>', "<h1>F</h1> < <address>G</address>"):
+        whole = element_facts._FactParser()
+        whole.feed(page + rest)
+        whole.close()
+        assert element_facts.page_element_facts(page + rest) == whole.facts()
+    # Without a summary before, the rest may hold one.
+    assert not element_facts._FactParser().read_plain(page.replace("aiSummary", "x") + later + '<p class="aiSummary">H</p>')
