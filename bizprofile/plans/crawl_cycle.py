@@ -2,7 +2,7 @@
 
 Every job keeps its state below one folder, ``out``, and goes on from there:
 
-* ``pages``: the parsed pages (each stored fetch is parsed once);
+* ``pages``: the parsed pages (a stored fetch is parsed when a lookup first needs it);
 * ``progress``: progress files by name, over those that were there at the start;
 * ``failure_logs``: failure logs, replaced or removed as a whole after a retry;
 * ``results``: published records by result file.
@@ -91,7 +91,7 @@ def run_folder(spark: SparkSession, folder: str, fetches: DataFrame, out: str |
         os.path.join(work, "manifest"))
     store = progress_store(spark, out, folders.progress_files(spark, folder))
     before = P.scan_checkpoints(store.read())
-    facts = page_store.add_pages(fetches, os.path.join(out, "pages"), rules)
+    facts = page_store.add_chosen_pages(fetches, os.path.join(out, "pages"), rules)
     outcomes = look_up_pending(names, manifest, before, facts, work, max_parts, rules)
 
     csv_io.write_partitioned_csv(success_records(outcomes, rules, keep=["batch_start"]), os.path.join(out, "new_results"),
@@ -144,7 +144,7 @@ def run_and_retry(names: DataFrame, progress: DataFrame, logs: DataFrame, fetche
 
     before = P.scan_checkpoints(progress_files_store.read())
     seen = F.col("fetched_at") <= F.lit(run_time)
-    facts = page_store.add_pages(fetches.where(seen), pages, rules).where(seen)
+    facts = page_store.add_chosen_pages(fetches.where(seen), pages, rules).where(seen)
     outcomes = look_up_pending(keyed, manifest, before, facts, work, rules=rules)
     old = stage(FL.retry_pairs(failures.read().withColumnRenamed("timestamp", "logged_at")), os.path.join(work, "old_pairs"))
     failed = failure_rows(outcomes.withColumn("decided_at", F.lit(run_time)), run_time, failures_file(F.col("part_num"), rules))

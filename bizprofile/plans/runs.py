@@ -79,8 +79,8 @@ def enrich_run(spark: SparkSession, tables_dir: str, out_dir: str | None = None,
     batch's starting offset with dynamic overwrite, so repeating a batch after a
     crash replaces its rows instead of appending them again. Progress is written
     last, as a new checkpoints table at ``<out>/checkpoints``. ``pages`` is the store
-    of parsed pages, ``<out>/pages`` by default: runs that share one parse each
-    stored fetch once.
+    of parsed pages, ``<out>/pages`` by default: runs that share one parse a stored
+    fetch once at most, and only if a lookup chooses it.
     """
     out = out_dir or new_work_dir(spark, "enrich_run")
     raw_names = T.company_names(spark, tables_dir)
@@ -92,7 +92,7 @@ def enrich_run(spark: SparkSession, tables_dir: str, out_dir: str | None = None,
     pending = P.pending_parts(manifest, checkpoints)
     rows = P.resume_rows(names, pending).join(
         pending.select("file_name", F.col("processed_rows").alias("batch_start")), "file_name")
-    facts = page_store.add_pages(T.page_fetches(spark, tables_dir), pages or os.path.join(out, "pages"), rules)
+    facts = page_store.add_chosen_pages(T.page_fetches(spark, tables_dir), pages or os.path.join(out, "pages"), rules)
     outcomes = E.lookup(rows, *page_store.resolved(facts, CARRY, rules), ["file_name", "row_idx"], rules)
     staged = stage(outcomes, os.path.join(out, "outcomes"), ["part_num"])
 

@@ -48,9 +48,9 @@ def run_enrich_stream(spark: SparkSession, names_dir: str, fetches: DataFrame, o
     """Consumes every unseen names file, writes outcomes, results and failures per
     micro-batch, and returns the accumulated outcomes (one row per name row).
 
-    Pages are parsed once: a later run with the same ``out_dir`` adds only new fetches.
+    Chosen pages are parsed once: a later run with the same ``out_dir`` adds only new ones.
     """
-    facts = page_store.add_pages(fetches, os.path.join(out_dir, "pages"), rules)
+    facts = page_store.add_chosen_pages(fetches, os.path.join(out_dir, "pages"), rules)
     search, pages = (stage(df, os.path.join(out_dir, name))
                      for df, name in zip(page_store.resolved(facts, CARRY, rules), ("resolved_search", "resolved_pages")))
     outcomes_path = os.path.join(out_dir, "outcomes")

@@ -6,6 +6,7 @@ from datetime import datetime, timedelta
 
 from bizprofile.operators import enrich as E
 from bizprofile.operators import fetches as FE
+from bizprofile.operators import page_store
 from bizprofile.plans.runs import CARRY
 from bizprofile.rules import DEFAULT_RULES as RULES
 
@@ -34,3 +35,12 @@ def test_only_chosen_pages_are_taken_apart(spark):
     got = E.resolved_profiles(fetches, CARRY)
     assert got.columns == want.columns and sorted(map(str, got.collect())) == sorted(map(str, want.collect()))
     assert {r.fetch_id: r.latest_review_text for r in got.collect()} == {2: "Text of A2", 5: "Text of Cloudflare", 7: None}
+
+
+def test_a_run_stores_only_chosen_pages(spark, scratch):
+    fetches, store = crawl(spark), f"{scratch}/pages"
+    early = page_store.add_chosen_pages(fetches.where("fetch_id in (1, 4, 7, 8)"), store)
+    assert sorted(r.fetch_id for r in early.collect()) == [1, 4, 7]
+    late = page_store.add_chosen_pages(fetches, store)
+    assert sorted(r.fetch_id for r in late.collect()) == [1, 2, 4, 5, 7]
+    assert sorted(r.fetch_id for r in page_store.resolved(late, CARRY)[1].collect()) == [2, 5, 7]
