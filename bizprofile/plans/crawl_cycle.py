@@ -23,6 +23,7 @@ from bizprofile.operators import failures as FL
 from bizprofile.operators import names as N
 from bizprofile.operators import page_store
 from bizprofile.operators import progress as P
+from bizprofile.operators.fetches import equal_fetches
 from bizprofile.operators.ordinals import dense_ordinal
 from bizprofile.operators.publish import failures_file, publish_parts, success_records
 from bizprofile.plans.runs import CARRY, failure_rows, new_records, progress_files, stage
@@ -115,9 +116,17 @@ def _now() -> datetime:
     return datetime.now(timezone.utc).replace(microsecond=0)
 
 
-def _retry(pairs: DataFrame, facts: DataFrame, path: str, rules: SiteRules) -> DataFrame:
-    """Outcomes of failure pairs among later fetches, stored in ``path``."""
-    looked = FL.retry_among(pairs, facts.where("kind = 'search'"), facts.where("kind != 'search'"), CARRY, rules)
+def _retry(pairs: DataFrame, fetches: DataFrame, pages: str, path: str, rules: SiteRules) -> DataFrame:
+    """Outcomes of failure pairs among later fetches, stored in ``path``.
+
+    Only the pages of these names are parsed into the store ``pages``: their search
+    pages, then the business pages that these lead to.
+    """
+    asked = pairs.select(N.search_url(F.col("company_name"), rules).alias("url"))
+    searches = page_store.add_pages(equal_fetches(fetches, asked), pages, rules).where("kind = 'search'")
+    hits = searches.join(asked, "url", "left_semi").where("hit_href is not null").select(F.concat(F.lit(rules.base_url), "hit_href").alias("url"))
+    found = page_store.add_pages(equal_fetches(fetches, hits), pages, rules).where("kind != 'search'")
+    looked = FL.retry_among(pairs, searches, found, CARRY, rules)
     return stage(looked.withColumn("row_idx", F.lit(0).cast("long")), path)
 
 
@@ -156,7 +165,7 @@ def run_and_retry(names: DataFrame, progress: DataFrame, logs: DataFrame, fetche
     progress_files_store.replace(written, written)
 
     pairs = stage(FL.retry_pairs(failures.read().withColumnRenamed("timestamp", "logged_at")), os.path.join(work, "pairs"))
-    retried = _retry(pairs, page_store.add_pages(fetches, pages, rules), os.path.join(work, "retried"), rules)
+    retried = _retry(pairs, fetches, pages, os.path.join(work, "retried"), rules)
     publish(results, success_records(retried, rules))
     failures.replace(failure_rows(retried, _now(), F.col("log_file")), retried)
     key = ["log_file", "company_name"]
@@ -201,7 +210,7 @@ def resume_retry(spark: SparkSession, folder: str, fetches: DataFrame, out: str
     rows = stage(rows.select("log_file", "row_idx", "company_name"), os.path.join(work, "rows"))
     key = ["log_file", "company_name"]
     pairs = FL.retry_pairs(records).join(rows.select(*key).distinct(), key, "left_semi")
-    retried = _retry(pairs, page_store.add_pages(fetches, os.path.join(out, "pages"), rules), os.path.join(work, "retried"), rules)
+    retried = _retry(pairs, fetches, os.path.join(out, "pages"), os.path.join(work, "retried"), rules)
 
     publish(results, success_records(retried, rules))
     again = failure_rows(retried, _now(), F.concat("log_file", F.lit(WAITING)))
@@ -241,8 +250,7 @@ def retry_run(spark: SparkSession, tables_dir: str, out: str | None = None, rule
     logs, results = failure_store(spark, out, T.failure_logs(spark, tables_dir)), result_store(spark, out, None)
     work = new_work_dir(spark, "retry_run_work")
     pairs = stage(FL.retry_pairs(logs.read().withColumnRenamed("timestamp", "logged_at")), os.path.join(work, "pairs"))
-    retried = _retry(pairs, page_store.add_pages(T.page_fetches(spark, tables_dir), os.path.join(out, "pages"), rules),
-                     os.path.join(work, "retried"), rules)
+    retried = _retry(pairs, T.page_fetches(spark, tables_dir), os.path.join(out, "pages"), os.path.join(work, "retried"), rules)
     publish(results, success_records(retried, rules))
     logs.replace(failure_rows(retried, _now(), F.col("log_file")), retried)
     done = retried.groupBy("part_num", F.col("log_file").alias("current_file")).agg(F.count("*").alias("processed_rows"))

@@ -7,10 +7,12 @@ from datetime import datetime, timedelta
 from bizprofile.operators import enrich as E
 from bizprofile.operators import fetches as FE
 from bizprofile.operators import page_store
+from bizprofile.plans import crawl_cycle
 from bizprofile.plans.runs import CARRY
 from bizprofile.rules import DEFAULT_RULES as RULES
 
 COLUMNS = "fetch_id long, url string, attempt int, html string, error string, fetched_at timestamp"
+START = datetime(2026, 1, 1)
 
 
 def crawl(spark):
@@ -21,8 +23,7 @@ def crawl(spark):
     rows = [(1, "a", 1, None, "timeout"), (2, "a", 2, page("A2"), None), (3, "a", 3, page("A3"), None), (3, "a", 3, page("A3"), None),
             (4, "b", 1, page("Just a moment"), None), (5, "b", 2, page("Cloudflare"), None), (6, "b", 4, page("B4"), None),
             (7, "c", 1, "", None), (8, "c", 2, page("C2"), None), (9, "d", 5, page("D5"), None)]
-    start = datetime(2026, 1, 1)
-    return spark.createDataFrame([(i, f"{RULES.base_url}{RULES.profile_path}{b}", n, html, error, start + timedelta(minutes=i))
+    return spark.createDataFrame([(i, f"{RULES.base_url}{RULES.profile_path}{b}", n, html, error, START + timedelta(minutes=i))
                                   for i, b, n, html, error in rows], COLUMNS)
 
 
@@ -44,3 +45,15 @@ def test_a_run_stores_only_chosen_pages(spark, scratch):
     late = page_store.add_chosen_pages(fetches, store)
     assert sorted(r.fetch_id for r in late.collect()) == [1, 2, 4, 5, 7]
     assert sorted(r.fetch_id for r in page_store.resolved(late, CARRY)[1].collect()) == [2, 5, 7]
+
+
+def test_a_retry_parses_only_the_pages_of_its_names(spark, scratch):
+    # Search pages made up for this test.
+    hits = [(i, f"{RULES.search_prefix}{b}", 1, f'<title>{b}</title><a name="business-unit-card" href="{RULES.profile_path}{b}">{b}</a>',
+             None, START + timedelta(hours=1)) for i, b in ((20, "a"), (21, "b"))]
+    fetches = crawl(spark).unionByName(spark.createDataFrame(hits, COLUMNS))
+    pairs = spark.createDataFrame([("failed_companies_part_1.csv", "a", START + timedelta(minutes=2), 1)],
+                                  "log_file string, company_name string, cutoff timestamp, part_num int")
+    done = crawl_cycle._retry(pairs, fetches, f"{scratch}/pages", f"{scratch}/retried", RULES).collect()
+    assert [(r.status, r.p_fetch_id, r.p_business_name) for r in done] == [("success", 3, "A3")]
+    assert sorted(r.fetch_id for r in page_store.read_pages(spark, f"{scratch}/pages").collect()) == [1, 2, 3, 20]
